@@ -260,3 +260,47 @@ def unparsed_medication_dates(medications: DataFrame) -> DataFrame:
     ).select("c.column_name", "c.value")
     bad = cells.where(F.col("value").isNotNull() & parse_utc_timestamp(F.col("value")).isNull())
     return group_count(bad, ["column_name", "value"], "row_count")
+
+
+def typed_medication_export(raw: DataFrame) -> DataFrame:
+    """The raw export with its columns typed, bound by name.
+
+    START and STOP become timestamps (ISO instant in UTC or a bare date at
+    midnight UTC), the three money columns ``decimal(12,2)``, DISPENSES a
+    bigint and REASONCODE a double; the rest stay text.  Unreadable values
+    become null.
+    """
+    return raw.select(
+        parse_utc_timestamp("START").alias("START"),
+        parse_utc_timestamp("STOP").alias("STOP"),
+        "PATIENT",
+        "PAYER",
+        "ENCOUNTER",
+        "CODE",
+        "DESCRIPTION",
+        to_money("BASE_COST").alias("BASE_COST"),
+        to_money("PAYER_COVERAGE").alias("PAYER_COVERAGE"),
+        to_whole_number("DISPENSES").alias("DISPENSES"),
+        to_money("TOTALCOST").alias("TOTALCOST"),
+        F.col("REASONCODE").try_cast("double").alias("REASONCODE"),
+        "REASONDESCRIPTION",
+    )
+
+
+def read_typed_medications(spark, path: str, **csv_options) -> DataFrame:
+    """Read headed medication CSV files into typed columns."""
+    from carelake.sources.files import read_csv
+
+    return typed_medication_export(read_csv(spark, path, **csv_options))
+
+
+TYPED_MEDICATION_EXPORT_SQL = f"""
+SELECT {utc_timestamp_sql('START')} AS START, {utc_timestamp_sql('STOP')} AS STOP, PATIENT, PAYER, ENCOUNTER,
+  CODE, DESCRIPTION, TRY_CAST(BASE_COST AS DECIMAL(12,2)) AS BASE_COST,
+  TRY_CAST(PAYER_COVERAGE AS DECIMAL(12,2)) AS PAYER_COVERAGE,
+  CASE WHEN regexp_full_match(trim(DISPENSES), '[+-]?[0-9]+') THEN TRY_CAST(trim(DISPENSES) AS BIGINT) END
+    AS DISPENSES,
+  TRY_CAST(TOTALCOST AS DECIMAL(12,2)) AS TOTALCOST, TRY_CAST(REASONCODE AS DOUBLE) AS REASONCODE,
+  REASONDESCRIPTION
+FROM medications
+"""

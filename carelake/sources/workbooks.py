@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import io
 import posixpath
+import sys
 import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -270,6 +272,9 @@ def read_workbooks(
     serials to dates, numbers to integers); without one, the header names of
     the workbooks define string columns, and files whose headers differ raise.
     """
+    # Ship the decoder with the task, so executors need not have this package
+    # installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = _files(spark, path)
     if schema is None:
         headers = (

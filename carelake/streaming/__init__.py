@@ -1 +1,17 @@
 """Structured Streaming jobs that keep conformed tables current as files arrive."""
+
+from carelake.streaming.files import (
+    MEDICATION_EXPORT_SCHEMA,
+    SYMPTOM_EXPORT_SCHEMA,
+    read_symptom_table,
+    start_medication_stream,
+    start_symptom_stream,
+)
+
+__all__ = [
+    "MEDICATION_EXPORT_SCHEMA",
+    "SYMPTOM_EXPORT_SCHEMA",
+    "read_symptom_table",
+    "start_medication_stream",
+    "start_symptom_stream",
+]
