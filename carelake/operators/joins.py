@@ -1,21 +1,43 @@
 """Equi-joins on one key, written so that a hot key cannot stall one task.
 
-A left outer join can only be split on its preserved side: if one patient holds
-a third of a child table, Spark's adaptive skew handling cannot divide that
-child's partition.  :func:`padded_left_join` therefore expresses the left join
-as an *inner* join against the child plus one all-null padding row for every
-key the child lacks.  Inner joins can be split on either side, so AQE's skew-join
-rule may cut the hot key into many tasks, and the result is row-for-row the
-left join.  Null keys never match, exactly as in a left join.
+:func:`merge_many` chains left joins of several child tables onto a base table
+on one key.  Its output per key is the *product* of the matching rows, so a
+key with many child rows on several sides can produce far more output than
+any input suggests; Spark's adaptive execution only sees input sizes and can
+neither size the join for the output nor split a key whose output explodes.
+The join is therefore planned from the per-key fan-out, which is cheap to
+compute (every input is reduced to one count per key before it is shuffled):
+
+* The number of join partitions is chosen from the total output rows.
+* A key whose output exceeds an average partition is *salted*: the rows of its
+  largest child are spread over ``ceil(output / average)`` buckets by a hash of
+  the row, and the rows of every other side are copied to each bucket.  Each
+  bucket produces an equal share of that key's output in its own task, and
+  the union over buckets is exactly the key's product.
+* Left joins become inner joins against children *padded* with one all-null
+  row for every key the child lacks, so every base row survives; base rows
+  with a null key are appended with null child columns.
+
+Every input is shuffled once on (key, bucket); the growing product is never
+re-shuffled.  Hot keys are at most as many as join partitions, a bound that is
+checked before their list is broadcast.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALT = "__bucket"
+
+# Largest hot-key list that is broadcast to the join inputs; a longer list is
+# joined by shuffle instead.
+BROADCAST_HOT_KEYS = 100_000
+
 
 def replace_from_lookup(
     df: DataFrame,
@@ -42,63 +64,118 @@ def replace_from_lookup(
     position = df.columns.index(col)
     key_expr = (lambda c: F.lower(F.col(c))) if ignore_case else F.col
     left = df.withColumn("__lookup_key", key_expr(left_key))
-    right = lookup.select(
-        key_expr(right_key).alias("__lookup_key"), F.col(col).alias("__lookup_value")
-    )
+    right = lookup.select(key_expr(right_key).alias("__lookup_key"), F.col(col).alias("__lookup_value"))
     joined = left.join(right, on="__lookup_key", how="left")
-    out = [c for c in df.columns]
-    exprs = [F.col(f"`{c}`") for c in out]
+    exprs = [F.col(f"`{c}`") for c in df.columns]
     exprs[position] = F.col("__lookup_value").alias(target)
     return joined.select(*exprs)
 
 
 def left_merge(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join that keeps one copy of the key."""
+    """Left join that keeps one copy of the key (Spark picks the strategy)."""
     return left.join(right, on=key, how="left")
 
 
-def _padding(left_keys: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """One all-null row of ``right`` for each left key that ``right`` lacks."""
-    right_keys = right.select(key).where(F.col(key).isNotNull()).distinct()
-    missing = left_keys.join(right_keys, on=key, how="left_anti")
-    fields = {f.name: f.dataType for f in right.schema.fields}
-    return missing.select(
-        *[
-            F.col(key) if name == key else F.lit(None).cast(dtype).alias(name)
-            for name, dtype in fields.items()
-        ]
+def _per_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
+def fanout(base: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
+    """Per non-null key: base rows ``n0``, child rows ``n1..nk`` and the output
+    rows of :func:`merge_many`, ``rows = n0 * prod(max(1, ni))``."""
+    counts = _per_key(base.select(key), key, "n0")
+    for i, child in enumerate(children, start=1):
+        counts = counts.join(_per_key(child.select(key), key, f"n{i}"), key, "left")
+    counts = counts.select(
+        key, "n0", *[F.coalesce(F.col(f"n{i}"), F.lit(0)).alias(f"n{i}") for i in range(1, len(children) + 1)]
+    )
+    rows = reduce(
+        lambda acc, i: acc * F.greatest(F.lit(1), F.col(f"n{i}")), range(1, len(children) + 1), F.col("n0")
     )
+    return counts.withColumn("rows", rows)
 
 
-def padded_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left LEFT JOIN right USING (key)`` built from an inner join.
+def _largest_child(n: int) -> Column:
+    """Index (1-based) of the child with the most rows for a key."""
+    best = F.greatest(*[F.col(f"n{i}") for i in range(1, n + 1)]) if n > 1 else F.col("n1")
+    pick = F.lit(n)
+    for i in range(n - 1, 0, -1):
+        pick = F.when(F.col(f"n{i}") == best, F.lit(i)).otherwise(pick)
+    return pick
 
-    Keeps one copy of the key.  Each left row yields ``max(1, matching rows)``
-    rows; left rows with a null key keep null right columns.
-    """
-    return merge_many(left, [right], key)
+
+def _padding(base_keys: DataFrame, child: DataFrame, key: str) -> DataFrame:
+    """One all-null row of ``child`` for each base key that ``child`` lacks."""
+    child_keys = child.select(key).where(F.col(key).isNotNull()).distinct()
+    missing = base_keys.join(child_keys, on=key, how="left_anti")
+    return missing.select(
+        *[F.col(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in child.schema.fields]
+    )
 
 
-def merge_many(base: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
+def merge_many(
+    base: DataFrame,
+    children: Sequence[DataFrame],
+    key: str,
+    *,
+    rows_per_task: int = 250_000,
+    min_partitions: int | None = None,
+) -> DataFrame:
     """Chain left joins of several children onto ``base`` on one key.
 
     Each base row yields the product of ``max(1, matching rows)`` over the
-    children.  Children are padded (see the module note) and inner-joined, so
-    every input is shuffled once, the growing product is never re-shuffled,
-    and a hot key can be split on any side.  Base rows whose key is null are
-    appended with null child columns.
+    children; columns are the base columns, then each child's columns except
+    the key.  ``rows_per_task`` sets the planned output rows per join task.
     """
+    spark = base.sparkSession
+    children = list(children)
+    n = len(children)
+    # The per-key plan is small (one row per key) and read three times below;
+    # checkpointing it keeps the inputs from being scanned again.
+    plan = fanout(base, children, key).checkpoint()
+    total = plan.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    partitions = max(min_partitions or spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task), 1)
+    share = max(1, math.ceil(total / partitions))
+
+    hot = plan.where(F.col("rows") > share).select(
+        key,
+        F.ceil(F.col("rows") / F.lit(share)).cast("int").alias("__buckets"),
+        _largest_child(n).alias("__split"),
+    )
+    hot_count = hot.count()
+    if hot_count <= BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+
+    def bucketed(df: DataFrame, side: int) -> DataFrame:
+        if hot_count:
+            with_hot = df.join(hot, key, "left")
+        else:
+            none = F.lit(None).cast("int")
+            with_hot = df.select("*", none.alias("__buckets"), none.alias("__split"))
+        buckets = F.coalesce(F.col("__buckets"), F.lit(1))
+        spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), buckets.cast("bigint")).cast("int")
+        every = F.sequence(F.lit(0), buckets - 1)
+        bucket = F.explode(F.when(F.col("__split") == side, F.array(spread)).otherwise(every))
+        out = with_hot.select(*[F.col(f"`{c}`") for c in df.columns], bucket.alias(SALT))
+        return out.repartition(partitions, key, SALT)
+
     keyed = base.where(F.col(key).isNotNull())
     base_keys = keyed.select(key).distinct()
-    out = keyed
+    out = bucketed(keyed, 0)
     child_cols: list[tuple[str, object]] = []
-    for child in children:
-        padded = child.where(F.col(key).isNotNull()).unionByName(_padding(base_keys, child, key))
-        out = out.join(padded, on=key, how="inner")
+    for i, child in enumerate(children, start=1):
+        present = child.where(F.col(key).isNotNull())
+        padded = present.unionByName(_padding(base_keys, child, key))
+        out = out.join(bucketed(padded, i), on=[key, SALT], how="inner")
         child_cols += [(f.name, f.dataType) for f in child.schema.fields if f.name != key]
+
+    ordered = list(base.columns) + [name for name, _ in child_cols]
     null_keyed = base.where(F.col(key).isNull()).select(
-        *[F.col(f"`{c}`") for c in base.columns],
-        *[F.lit(None).cast(t).alias(n) for n, t in child_cols],
+        *[F.col(f"`{c}`") for c in base.columns], *[F.lit(None).cast(t).alias(name) for name, t in child_cols]
     )
-    ordered = [c for c in base.columns] + [n for n, _ in child_cols]
     return out.select(*[F.col(f"`{c}`") for c in ordered]).unionByName(null_keyed)
+
+
+def padded_left_join(left: DataFrame, right: DataFrame, key: str, **kwargs) -> DataFrame:
+    """``left LEFT JOIN right USING (key)`` through :func:`merge_many`."""
+    return merge_many(left, [right], key, **kwargs)
