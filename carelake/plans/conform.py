@@ -284,3 +284,22 @@ def symptom_scores(symptoms: DataFrame, by_pathology: bool = False) -> DataFrame
         *[row_symptom_max("symptoms", s).alias(c) for s, c in TRACKED_SYMPTOMS.items()],
     )
     return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in TRACKED_SYMPTOMS.values()])
+
+
+# The conformed condition and visit tables stated in SQL over the raw tables.
+CONFORMED_CONDITIONS_SQL = """
+SELECT START AS onset_date, STOP AS resolved_date, lower(PATIENT) AS patient_id, lower(ENCOUNTER) AS encounter_id,
+  CODE AS conditions_source_code, DESCRIPTION AS conditions_normalized_description
+FROM conditions
+"""
+
+CONFORMED_ENCOUNTERS_SQL = """
+SELECT lower(Id) AS encounter_id, START AS encounter_start_date, STOP AS encounter_end_date,
+  lower(PATIENT) AS patient_id, ORGANIZATION AS facility_id, PROVIDER AS attending_provider_id,
+  PAYER AS attending_provider_name, ENCOUNTERCLASS AS encounter_type, CODE AS admit_source_code,
+  DESCRIPTION AS admit_source_description, BASE_ENCOUNTER_COST AS charge_amount,
+  TOTAL_CLAIM_COST AS allowed_amount, PAYER_COVERAGE AS paid_amount,
+  TRY_CAST(trunc(REASONCODE) AS BIGINT) AS primary_diagnosis_code,
+  REASONDESCRIPTION AS primary_diagnosis_description
+FROM encounters
+"""

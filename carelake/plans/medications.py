@@ -18,7 +18,7 @@ from carelake.functions.columns import (
     to_whole_number,
     utc_day,
 )
-from carelake.operators.summaries import count_duplicate_rows, distinct_values, group_count, repeated_rows
+from carelake.operators.summaries import distinct_values, group_count, repeated_rows
 from carelake.plans.conform import conform_medications
 
 RAW_MEDICATION_COLUMNS = (
@@ -126,17 +126,19 @@ def medication_duplicate_counts(medications: DataFrame) -> DataFrame:
     """Rows, copies beyond the first, distinct rows, and copies left after
     removal (always 0).
 
-    The copies left are counted over the de-duplicated rows by grouping them
-    again; that grouping reuses the first one's partitioning, so it adds no
-    shuffle.
+    One shuffle: rows are grouped by all columns once; the copies left after
+    removal are counted by grouping those groups again, which needs no new
+    exchange because the data is already partitioned by the same columns.
     """
-    counts = count_duplicate_rows(_raw(medications))
-    after = count_duplicate_rows(deduplicated_medications(medications)).select("duplicate_rows").scalar()
-    return counts.select(
-        "rows",
-        "duplicate_rows",
-        F.col("distinct_rows").alias("rows_after_removal"),
-        after.alias("duplicates_after_removal"),
+    raw = _raw(medications)
+    cols = list(raw.columns)
+    copies = group_count(raw, cols, "__n")
+    regrouped = copies.groupBy(*cols).agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__m"))
+    return regrouped.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        F.count(F.lit(1)).alias("rows_after_removal"),
+        F.coalesce(F.sum(F.col("__m") - 1), F.lit(0)).cast("bigint").alias("duplicates_after_removal"),
     )
 
 

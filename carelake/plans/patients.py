@@ -152,14 +152,14 @@ def race_sex_distribution(conformed: DataFrame, adjustment: int = 0) -> DataFram
     """
     counts = group_count(conformed, ["race", "sex"], "count")
     total = grand_total(counts, "count", adjustment).scalar()
-    pct = percentage(F.col("count"), total)
-    return counts.select(
+    shares = counts.withColumn("percentage", percentage(F.col("count"), total))
+    return shares.select(
         "race",
         "sex",
         "count",
-        pct.alias("percentage"),
+        "percentage",
         category_label("race", "sex").alias("label"),
-        percent_text(pct).alias("percent_text"),
+        percent_text("percentage").alias("percent_text"),
     )
 
 
@@ -201,12 +201,13 @@ def sex_lookup_coverage(patients: DataFrame, gender: DataFrame) -> DataFrame:
     ci_stats = ci.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("sex").isNull()).alias("nulls"))
     exact_nulls = exact.agg(F.count_if(F.col("sex").isNull())).scalar()
     conflicts = gender_conflicts(gender).agg(F.count(F.lit(1))).scalar()
-    return ci_stats.select(
-        raw_rows.alias("patient_rows"),
+    stats = ci_stats.select("n", "nulls", raw_rows.alias("patient_rows"), exact_nulls.alias("exact"), conflicts.alias("c"))
+    return stats.select(
+        "patient_rows",
         F.col("nulls").alias("null_sex_rows"),
-        exact_nulls.alias("null_sex_rows_exact"),
-        (F.col("n") - raw_rows).alias("extra_rows"),
-        conflicts.alias("conflicting_ids"),
+        F.col("exact").alias("null_sex_rows_exact"),
+        (F.col("n") - F.col("patient_rows")).alias("extra_rows"),
+        F.col("c").alias("conflicting_ids"),
     )
 
 
