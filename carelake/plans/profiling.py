@@ -89,79 +89,114 @@ def raw_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _report_rows(spark, rows: list[tuple], schema: str) -> DataFrame:
+    """The fixed rows of a report, so that an empty source still has its row."""
+    return spark.createDataFrame(rows, schema)
+
+
 def id_uniqueness_checks(tables: Mapping[str, DataFrame], keys=PRIMARY_KEYS) -> DataFrame:
-    """Uniqueness of lower-cased primary keys; every copy of a repeated id counts."""
-    parts = []
-    for table, col in keys:
-        per_id = tables[table].groupBy(lower_key(col).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-        stats = per_id.agg(
-            F.sum("n").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-            F.count("id").alias("distinct_ids"),
-            F.coalesce(F.sum(F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias(
-                "unexpected_count"
-            ),
-        )
-        parts.append(
-            stats.select(
-                F.lit(table).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-                F.col("null_count").cast("bigint").alias("null_count"),
-                F.col("distinct_ids").cast("bigint").alias("distinct_ids"),
-                F.col("unexpected_count").cast("bigint").alias("unexpected_count"),
-                (F.col("unexpected_count") == 0).alias("success"),
-            )
-        )
-    return _union(parts)
+    """Uniqueness of lower-cased primary keys; every copy of a repeated id counts.
+
+    The key columns of all tables are stacked and grouped together, so the
+    whole report is one chain of shuffles however many tables it covers.
+    """
+    ids = _union(
+        [tables[t].select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), lower_key(c).alias("id")) for t, c in keys]
+    )
+    per_id = ids.groupBy("table_name", "column_name", "id").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_id.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("id").isNull(), F.col("n"))).alias("null_count"),
+        F.count("id").alias("distinct_ids"),
+        F.sum(F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.col("n"))).alias("unexpected_count"),
+    )
+    spark = next(iter(tables.values())).sparkSession
+    report = _report_rows(spark, list(keys), "table_name string, column_name string")
+    zero = F.lit(0)
+    out = report.join(stats, ["table_name", "column_name"], "left")
+    unexpected = F.coalesce(F.col("unexpected_count"), zero).cast("bigint")
+    return out.select(
+        "table_name",
+        "column_name",
+        F.coalesce(F.col("row_count"), zero).cast("bigint").alias("row_count"),
+        F.coalesce(F.col("null_count"), zero).cast("bigint").alias("null_count"),
+        F.coalesce(F.col("distinct_ids"), zero).cast("bigint").alias("distinct_ids"),
+        unexpected.alias("unexpected_count"),
+        (unexpected == 0).alias("success"),
+    )
 
 
 def patient_id_case_report(tables: Mapping[str, DataFrame], columns=PATIENT_ID_COLUMNS) -> DataFrame:
     """How inconsistently each source cases its patient ids.
 
-    Two-level aggregation: rows are first reduced to distinct raw spellings
-    with their counts, then those are grouped by their lower-cased form.
+    The id columns of all sources are stacked, reduced to distinct raw
+    spellings with their counts, then grouped by lower-cased form and table.
     """
-    parts = []
-    for table, col in columns.items():
-        per_raw = tables[table].groupBy(F.col(col).alias("raw")).agg(F.count(F.lit(1)).alias("n"))
-        per_lower = per_raw.groupBy(lower_key("raw").alias("low")).agg(
-            F.sum("n").alias("n"),
-            F.count("raw").alias("spellings"),
-            F.sum(F.when(F.col("raw") != F.lower("raw"), F.col("n"))).alias("not_lower"),
-        )
-        stats = per_lower.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
-            F.coalesce(F.sum("not_lower"), F.lit(0)).cast("bigint").alias("not_lower_rows"),
-            F.coalesce(F.sum("spellings"), F.lit(0)).cast("bigint").alias("distinct_raw"),
-            F.count("low").alias("distinct_lower"),
-        )
-        parts.append(stats.select(F.lit(table).alias("table_name"), "*"))
-    return _union(parts)
+    ids = _union([tables[t].select(F.lit(t).alias("table_name"), F.col(c).alias("raw")) for t, c in columns.items()])
+    per_raw = ids.groupBy("table_name", "raw").agg(F.count(F.lit(1)).alias("n"))
+    per_lower = per_raw.groupBy("table_name", lower_key("raw").alias("low")).agg(
+        F.sum("n").alias("n"),
+        F.count("raw").alias("spellings"),
+        F.sum(F.when(F.col("raw") != F.lower("raw"), F.col("n"))).alias("not_lower"),
+    )
+    stats = per_lower.groupBy("table_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum("not_lower").alias("not_lower_rows"),
+        F.sum("spellings").alias("distinct_raw"),
+        F.count("low").alias("distinct_lower"),
+    )
+    spark = next(iter(tables.values())).sparkSession
+    report = _report_rows(spark, [(t,) for t in columns], "table_name string")
+    out = report.join(stats, "table_name", "left")
+    return out.select(
+        "table_name",
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("row_count", "not_lower_rows", "distinct_raw", "distinct_lower")
+        ],
+    )
 
 
 def orphan_records(tables: Mapping[str, DataFrame], links=LINKS) -> DataFrame:
     """Child rows whose patient or visit id is null or has no parent row.
 
-    Children are reduced to (lower-cased id, rows) before the join and parents
-    to distinct ids, so the join moves one row per id, not per record.
+    All child id columns are stacked and reduced to (link, lower-cased id,
+    rows) before one join with the stacked distinct parent ids, so the join
+    moves one row per id, not per record, and every table is scanned once.
     """
-    parts = []
-    for child, link, ccol, parent, pcol in links:
-        per_id = tables[child].groupBy(lower_key(ccol).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-        parent_ids = (
-            tables[parent].where(F.col(pcol).isNotNull()).select(lower_key(pcol).alias("id")).distinct()
-            .withColumn("found", F.lit(True))
-        )
-        joined = per_id.join(parent_ids, "id", "left")
-        stats = joined.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias(
-                "orphan_count"
-            ),
-        )
-        parts.append(stats.select(F.lit(child).alias("table_name"), F.lit(link).alias("link"), "*"))
-    return _union(parts)
+    children = _union(
+        [
+            tables[child].select(
+                F.lit(child).alias("table_name"),
+                F.lit(link).alias("link"),
+                F.lit(parent).alias("parent"),
+                lower_key(ccol).alias("id"),
+            )
+            for child, link, ccol, parent, _ in links
+        ]
+    )
+    per_id = children.groupBy("table_name", "link", "parent", "id").agg(F.count(F.lit(1)).alias("n"))
+    parent_cols = list(dict.fromkeys((parent, pcol) for _, _, _, parent, pcol in links))
+    parents = (
+        _union([tables[p].select(F.lit(p).alias("parent"), lower_key(c).alias("id")) for p, c in parent_cols])
+        .where(F.col("id").isNotNull())
+        .distinct()
+        .withColumn("found", F.lit(True))
+    )
+    stats = (
+        per_id.join(parents, ["parent", "id"], "left")
+        .groupBy("table_name", "link")
+        .agg(F.sum("n").alias("row_count"), F.sum(F.when(F.col("found").isNull(), F.col("n"))).alias("orphan_count"))
+    )
+    spark = next(iter(tables.values())).sparkSession
+    report = _report_rows(spark, [(c, link) for c, link, *_ in links], "table_name string, link string")
+    out = report.join(stats, ["table_name", "link"], "left")
+    return out.select(
+        "table_name",
+        "link",
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.col("orphan_count"), F.lit(0)).cast("bigint").alias("orphan_count"),
+    )
 
 
 def uncastable_codes(tables: Mapping[str, DataFrame], columns=CAST_COLUMNS) -> DataFrame:
@@ -188,14 +223,17 @@ def approx_distinct_patients(
 
     ``lg_config_k=16`` gives a relative standard error of about 0.4%; below a
     few thousand ids the sketch keeps exact coupons, and the estimate is
-    rounded to a whole count.  Sketches are mergeable, so partial results from
-    many tasks combine without shuffling the ids.
+    rounded to a whole count.  The id columns of all sources are stacked and
+    sketched per table; sketches merge across tasks, so only one small sketch
+    per table and task is shuffled, never the ids.
     """
-    parts = []
-    for table, col in columns.items():
-        est = tables[table].agg(F.hll_sketch_estimate(F.hll_sketch_agg(lower_key(col), lg_config_k)).alias("e"))
-        parts.append(est.select(F.lit(table).alias("table_name"), F.round("e").cast("double").alias("estimate")))
-    return _union(parts)
+    ids = _union([tables[t].select(F.lit(t).alias("table_name"), lower_key(c).alias("id")) for t, c in columns.items()])
+    est = ids.groupBy("table_name").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).alias("e"))
+    spark = next(iter(tables.values())).sparkSession
+    report = _report_rows(spark, [(t,) for t in columns], "table_name string")
+    return report.join(est, "table_name", "left").select(
+        "table_name", F.coalesce(F.round("e"), F.lit(0.0)).cast("double").alias("estimate")
+    )
 
 
 def null_profile_sql(columns: Mapping[str, list[str]]) -> str:
