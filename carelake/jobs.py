@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.quality import store_check_results as store_results
-from carelake.plans import checks, conform, daily, medications, patients, profiling, symptoms, wide
+from carelake.plans import checks, conform, daily, medications, patients, profiling, symptoms, visits, wide
 from carelake.sources.files import SOURCE_NAMES, load_tables, parquet_sources
 from carelake.sources.warehouse import ParquetWarehouse, publish_tables
 
@@ -331,3 +331,14 @@ def daily_etl_rerun(spark: SparkSession, folder: str, stopped_after: int = 3) ->
     daily.run_daily_etl(spark, sources, wh, CHECK_RUN_TIME, results)
     return daily.warehouse_row_counts(spark, wh)
 
+
+
+# ---- visits -----------------------------------------------------------------
+
+def encounter_cost_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return visits.encounter_cost_by_payer(_t(spark, folder, "encounters")["encounters"])
+
+
+def condition_episode_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.condition_episode_lengths(_t(spark, folder, "conditions")["conditions"])
