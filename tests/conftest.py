@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and a SQL reference engine."""
+"""Shared fixtures: one local Spark session and SQL cross-checks in DuckDB."""
 
 from __future__ import annotations
 
