@@ -133,7 +133,14 @@ def merge_many(
     # The per-key plan is small (one row per key) and read three times below;
     # checkpointing it keeps the inputs from being scanned again.
     plan = fanout(base, children, key).checkpoint()
-    total = plan.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    sums = plan.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)),
+        *[F.coalesce(F.sum(F.greatest(F.lit(1), F.col(f"n{i}")) * F.col("n0")), F.lit(0)) for i in range(1, n + 1)],
+    ).first()
+    total = sums[0]
+    # Join the child that multiplies the base least first: the largest product
+    # is then formed only by the last join.
+    join_order = sorted(range(1, n + 1), key=lambda i: sums[i])
     partitions = max(min_partitions or spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task), 1)
     share = max(1, math.ceil(total / partitions))
 
@@ -162,12 +169,12 @@ def merge_many(
     keyed = base.where(F.col(key).isNotNull())
     base_keys = keyed.select(key).distinct()
     out = bucketed(keyed, 0)
-    child_cols: list[tuple[str, object]] = []
-    for i, child in enumerate(children, start=1):
+    for i in join_order:
+        child = children[i - 1]
         present = child.where(F.col(key).isNotNull())
         padded = present.unionByName(_padding(base_keys, child, key))
         out = out.join(bucketed(padded, i), on=[key, SALT], how="inner")
-        child_cols += [(f.name, f.dataType) for f in child.schema.fields if f.name != key]
+    child_cols = [(f.name, f.dataType) for child in children for f in child.schema.fields if f.name != key]
 
     ordered = list(base.columns) + [name for name, _ in child_cols]
     null_keyed = base.where(F.col(key).isNull()).select(
