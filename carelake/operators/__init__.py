@@ -1,5 +1,6 @@
 """Table operators: projections, joins, reshaping, summaries, checks and graphs."""
 
+from carelake.operators.cleaning import cast_codes, extract_pairs, lowercase_keys, parse_timestamps, strip_digits
 from carelake.operators.frames import (
     all_at_least,
     drop_columns,
@@ -17,6 +18,8 @@ from carelake.operators.quality import (
     UNIQUE,
     Rule,
     Suite,
+    check_not_null,
+    check_unique,
     failing_rows,
     read_check_results,
     run_checks,
@@ -38,6 +41,13 @@ from carelake.operators.summaries import (
 )
 
 __all__ = [
+    "cast_codes",
+    "check_not_null",
+    "check_unique",
+    "extract_pairs",
+    "lowercase_keys",
+    "parse_timestamps",
+    "strip_digits",
     "NOT_NULL",
     "UNIQUE",
     "Rule",

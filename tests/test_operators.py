@@ -170,3 +170,24 @@ def test_connected_components_needs_no_pairs(spark):
     gdf = spark.createDataFrame([], "node string, group string")
     got = connected_components(ndf, gdf.withColumn("group", F.col("group")))
     assert sorted((r[0], r[1]) for r in got.collect()) == [(f"x{i}", f"x{i}") for i in range(5)]
+
+
+def test_table_cleaning_steps(spark):
+    from carelake.operators import cast_codes, extract_pairs, lowercase_keys, parse_timestamps, strip_digits
+
+    df = spark.createDataFrame(
+        [("Ann12e3", "P-AB", "12.7", "2020-01-02", "Rash:12.5"), (None, None, "x", "bad", "junk")],
+        "first string, id string, code string, start string, item string",
+    )
+    out = extract_pairs(parse_timestamps(cast_codes(lowercase_keys(strip_digits(df, ["first"]), ["id"]), ["code"]), ["start"]), "item")
+    rows = [tuple(r) for r in out.collect()]
+    assert rows[0][:3] == ("Anne", "p-ab", 12) and str(rows[0][3]) == "2020-01-02 00:00:00" and rows[0][5:] == ("Rash", "12")
+    assert rows[1] == (None, None, None, None, "junk", "", "")
+
+
+def test_single_rule_checks(spark):
+    from carelake.operators import check_not_null, check_unique
+
+    df = spark.createDataFrame([("a",), ("a",), (None,)], "v string")
+    assert check_not_null(df, "v").first()["unexpected_count"] == 1
+    assert check_unique(df, "v").first()["unexpected_count"] == 2
