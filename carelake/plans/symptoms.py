@@ -16,6 +16,7 @@ from carelake.functions.symptoms import (
     item_matches,
     item_name,
     item_value,
+    row_symptom_max,
     score_as_number,
     split_items,
 )
@@ -191,8 +192,6 @@ def symptoms_all_at_least(symptoms: DataFrame, threshold: int = 30) -> DataFrame
 
 
 def _patient_scores(symptoms: DataFrame, by_pathology: bool = False) -> DataFrame:
-    from carelake.functions.symptoms import row_symptom_max
-
     keys = ["patient_id"] + (["pathology"] if by_pathology else [])
     rows = symptom_groups(symptoms).select(
         *keys, *[row_symptom_max("symptoms", s).alias(c) for s, c in TRACKED_SYMPTOMS.items()]
