@@ -106,3 +106,13 @@ def test_checks_can_stop_the_run(spark, scratch):
             spark, parquet_sources(data_dir("sf0.001")), wh, jobs.CHECK_RUN_TIME, f"{scratch}/r", on_failure="raise"
         )
     assert not wh.exists(spark, "presentation_layer.patients")
+
+
+def test_daily_wide_table_equals_the_direct_build(spark, scratch):
+    path = data_dir("odd")
+    wh = ParquetWarehouse(f"{scratch}/wh")
+    daily.run_daily_etl(spark, parquet_sources(path), wh, jobs.CHECK_RUN_TIME, f"{scratch}/r")
+    published = wh.read(spark, "presentation_layer.wide_table")
+    direct = jobs.build_wide_table(spark, path)
+    assert published.columns == direct.columns
+    assert published.exceptAll(direct).count() == 0 and direct.exceptAll(published).count() == 0
