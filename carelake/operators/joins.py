@@ -39,6 +39,24 @@ SALT = "__bucket"
 BROADCAST_HOT_KEYS = 100_000
 
 
+def weighted_lookup(lookup: DataFrame, key: Column, value: Column) -> DataFrame:
+    """A lookup reduced to ``(__lookup_key, __lookup_value, __copies)``.
+
+    Identical lookup rows collapse into one row with a count before the
+    shuffle, so an id repeated millions of times moves as one row.
+    """
+    return lookup.groupBy(key.alias("__lookup_key"), value.alias("__lookup_value")).agg(
+        F.count(F.lit(1)).alias("__copies")
+    )
+
+
+def expand_copies(joined: DataFrame) -> DataFrame:
+    """Restore one row per matching lookup row after joining a weighted lookup;
+    a row without a match stays a single row."""
+    copies = F.coalesce(F.col("__copies"), F.lit(1)).cast("int")
+    return joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), copies)))
+
+
 def replace_from_lookup(
     df: DataFrame,
     lookup: DataFrame,
@@ -57,15 +75,18 @@ def replace_from_lookup(
     with null when nothing matches; the old value is never kept.  The new value
     takes the old column's position, under ``target`` if given.
 
-    No broadcast is forced: the lookup grows with the table, so Spark chooses
-    the strategy from runtime sizes (AQE).
+    The lookup is reduced to distinct (key, value) rows with their copy counts
+    before it is shuffled, and the copies are restored after the join.  No
+    broadcast is forced: the lookup grows with the table, so Spark chooses the
+    strategy from runtime sizes (AQE), and AQE may split a hot key on the
+    table's side.
     """
     target = target or col
     position = df.columns.index(col)
     key_expr = (lambda c: F.lower(F.col(c))) if ignore_case else F.col
     left = df.withColumn("__lookup_key", key_expr(left_key))
-    right = lookup.select(key_expr(right_key).alias("__lookup_key"), F.col(col).alias("__lookup_value"))
-    joined = left.join(right, on="__lookup_key", how="left")
+    right = weighted_lookup(lookup, key_expr(right_key), F.col(col))
+    joined = expand_copies(left.join(right, on="__lookup_key", how="left"))
     exprs = [F.col(f"`{c}`") for c in df.columns]
     exprs[position] = F.col("__lookup_value").alias(target)
     return joined.select(*exprs)

@@ -21,6 +21,7 @@ from carelake.functions.columns import (
     to_bigint_code,
 )
 from carelake.functions.symptoms import TRACKED_SYMPTOMS, row_symptom_max
+from carelake.operators.joins import expand_copies, weighted_lookup
 from carelake.operators.reshape import discover_values
 
 # Raw patient export columns and their warehouse names, in raw order.
@@ -155,16 +156,18 @@ def conform_patients(patients: DataFrame, gender: DataFrame, normalize_keys: boo
     the three names lose their digit runs, ``fips`` becomes a truncated bigint,
     everything else is copied unchanged and repeated rows stay repeated.
 
-    The lookup grows with the patients, so no broadcast is forced; AQE picks the
-    join strategy from runtime sizes.
+    The lookup is reduced to distinct (id, sex) rows with copy counts before
+    the join and the copies are restored after it, so a heavily repeated id
+    moves as one row.  The lookup grows with the patients, so no broadcast is
+    forced; AQE picks the join strategy from runtime sizes.
     """
     key = (lambda c: F.lower(F.col(c))) if normalize_keys else F.col
-    left = patients.withColumn("__k", key("PATIENT_ID"))
-    right = gender.select(key("Id").alias("__k"), F.col("GENDER").alias("__sex"))
-    joined = left.join(right, "__k", "left")
+    left = patients.withColumn("__lookup_key", key("PATIENT_ID"))
+    right = weighted_lookup(gender, key("Id"), F.col("GENDER"))
+    joined = expand_copies(left.join(right, "__lookup_key", "left"))
     overrides = {
         "PATIENT_ID": lower_key("PATIENT_ID"),
-        "GENDER": F.col("__sex"),
+        "GENDER": F.col("__lookup_value"),
         "FIPS": to_bigint_code("FIPS"),
         **{c: strip_digits(c) for c in NAME_COLUMNS},
     }

@@ -46,6 +46,7 @@ def test_normalize_column_names_raises_on_collision(spark):
 
 
 def test_lookup_replacement(spark):
+    # Made-up people and lookup rows for the test.
     people = spark.createDataFrame([("P-3", "old"), ("P-4", "old"), ("P-5", "old")], "id string, sex string")
     lookup = spark.createDataFrame([("p-3", "F"), ("P-4", "M"), ("P-4", "F")], "Id string, sex string")
     got = sorted(tuple(r) for r in replace_from_lookup(people, lookup, "id", "Id", "sex").collect())

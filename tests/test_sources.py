@@ -56,6 +56,7 @@ NAMES = ["START", "STOP", "PATIENT", "ENCOUNTER", "CODE", "DESCRIPTION"]
 
 
 def test_workbooks_by_sheet_name(spark, scratch):
+    # Made-up condition rows for the test, with a skipped cell and date serials.
     first = workbook(
         HEADER
         + '<row r="2"><c r="A2" s="1"><v>43831</v></c><c r="C2" t="s"><v>6</v></c>'
@@ -90,6 +91,7 @@ def test_typed_csv_binds_by_header(spark, scratch):
     os.makedirs(path)
     cols = ["STOP", "START", "PATIENT", "PAYER", "ENCOUNTER", "CODE", "DESCRIPTION", "BASE_COST",
             "PAYER_COVERAGE", "DISPENSES", "TOTALCOST", "REASONCODE", "REASONDESCRIPTION"]
+    # Made-up dispensings for the test, with unreadable values on purpose.
     with open(f"{path}/part-1.csv", "w") as fh:
         fh.write(",".join(cols) + "\n")
         fh.write(',2020-01-02T03:04:05Z,P,Y,E,1,"Drug, 10 MG",1.50,x,12,,764081857.0,\n')
