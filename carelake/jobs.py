@@ -342,3 +342,7 @@ def encounter_cost_by_payer(spark: SparkSession, folder: str) -> DataFrame:
 
 def condition_episode_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return visits.condition_episode_lengths(_t(spark, folder, "conditions")["conditions"])
+
+
+def visit_class_mix_per_facility(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.visit_class_mix_per_facility(_t(spark, folder, "encounters")["encounters"])

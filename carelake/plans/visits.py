@@ -1,4 +1,5 @@
-"""Visits and condition episodes: cost per payer and episode lengths.
+"""Visits and condition episodes: cost per payer, visit mix per facility and
+episode lengths.
 
 Both analyses first drop exactly repeated rows (re-sent records), then reduce
 with grouped aggregates that combine map-side, so a payer carrying a third of
@@ -62,6 +63,31 @@ def condition_episode_lengths(conditions: DataFrame) -> DataFrame:
     )
 
 
+def visit_class_mix_per_facility(encounters: DataFrame) -> DataFrame:
+    """Per facility and visit class: visits, the facility's visits, the class's
+    share of them, and whether it is the facility's busiest class (ties go to
+    the smallest class name).
+
+    Two-level aggregation: visits are counted per (facility, class) with
+    map-side combining, so a heavily used facility is reduced before the
+    shuffle; the per-facility window then sees one row per class only.
+    """
+    per_class = encounters.dropDuplicates().groupBy(
+        F.col("ORGANIZATION").alias("facility_id"), F.col("ENCOUNTERCLASS").alias("encounter_type")
+    ).agg(F.count(F.lit(1)).alias("visits"))
+    facility = Window.partitionBy("facility_id")
+    rank = Window.partitionBy("facility_id").orderBy(F.col("visits").desc(), F.col("encounter_type").asc_nulls_first())
+    facility_visits = F.sum("visits").over(facility)
+    return per_class.select(
+        "facility_id",
+        "encounter_type",
+        "visits",
+        facility_visits.alias("facility_visits"),
+        percentage("visits", facility_visits).alias("share"),
+        (F.row_number().over(rank) == 1).alias("busiest"),
+    )
+
+
 ENCOUNTER_COST_BY_PAYER_SQL = """
 WITH v AS (SELECT DISTINCT * FROM encounters),
 p AS (SELECT PAYER AS payer, CAST(year(START) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS visits,
@@ -80,3 +106,14 @@ SELECT CODE AS code, DESCRIPTION AS description, CAST(count(*) AS BIGINT) AS epi
   avg(date_diff('day', START, STOP)) AS mean_days, max(date_diff('day', START, STOP)) AS longest_days
 FROM e GROUP BY CODE, DESCRIPTION
 """
+
+VISIT_CLASS_MIX_SQL = """
+WITH v AS (SELECT DISTINCT * FROM encounters),
+c AS (SELECT ORGANIZATION AS facility_id, ENCOUNTERCLASS AS encounter_type, CAST(count(*) AS BIGINT) AS visits
+      FROM v GROUP BY ALL)
+SELECT facility_id, encounter_type, visits,
+  CAST(sum(visits) OVER (PARTITION BY facility_id) AS BIGINT) AS facility_visits,
+  CAST(visits * 100 AS DOUBLE) / sum(visits) OVER (PARTITION BY facility_id) AS share,
+  row_number() OVER (PARTITION BY facility_id ORDER BY visits DESC, encounter_type ASC NULLS FIRST) = 1 AS busiest
+FROM c
+"""
