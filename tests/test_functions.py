@@ -93,3 +93,32 @@ def test_column_prefix_matches_python_rule(spark):
 def test_normalize_name_is_idempotent(names):
     for n in names:
         assert normalize_name(normalize_name(n)) == normalize_name(n)
+
+
+# Published race and sex counts of a 10,000-patient run (race, F, M).
+PUBLISHED_GROUPS = [
+    ("asian", 268, 247),
+    ("black", 628, 623),
+    ("hawaiian", 52, 44),
+    ("native", 47, 64),
+    ("other", 48, 47),
+    ("white", 4047, 3885),
+]
+
+
+def test_race_sex_shares_reproduce_the_published_table(spark):
+    from carelake.plans.patients import race_sex_distribution
+
+    # Made-up patient rows expanded from the published counts.
+    rows = [(race, sex) for race, f, m in PUBLISHED_GROUPS for sex, n in (("F", f), ("M", m)) for _ in range(n)]
+    assert len(rows) == 10000
+    df = spark.createDataFrame(rows, "race string, sex string")
+    got = {(r["race"], r["sex"]): r for r in race_sex_distribution(df, adjustment=8).collect()}
+    assert len(got) == 12
+    assert got[("white", "F")]["percentage"] == 40.50240192153723
+    assert got[("white", "F")]["percent_text"] == "40.5%" and got[("white", "F")]["label"] == "white - F"
+    for race, f, m in PUBLISHED_GROUPS:
+        for sex, n in (("F", f), ("M", m)):
+            assert got[(race, sex)]["count"] == n
+            assert abs(got[(race, sex)]["percentage"] - n / 9992 * 100) < 1e-9
+    assert abs(sum(r["percentage"] for r in got.values()) - 1000000 / 9992) < 1e-9
