@@ -114,6 +114,15 @@ ENCOUNTER_COLUMNS = {
     "REASONDESCRIPTION": "primary_diagnosis_description",
 }
 
+# Columns of the headed text exports, in file order (every value is text).
+GENDER_COLUMNS = ("Id", "GENDER")
+EXPORT_COLUMNS = {
+    "patients": tuple(PATIENT_COLUMNS),
+    "patient_gender": GENDER_COLUMNS,
+    "medications": tuple(MEDICATION_COLUMNS),
+    "symptoms": tuple(SYMPTOM_COLUMNS),
+}
+
 # Pathologies expected in symptom reports; fixing the list fixes the schema of
 # the pivoted symptom table.
 PATHOLOGIES = (

@@ -12,6 +12,7 @@ from carelake.sources.files import (
     read_source,
     read_sources,
     source_sizes,
+    text_schema,
 )
 from carelake.sources.warehouse import JdbcWarehouse, ParquetWarehouse, publish_tables, write_jdbc
 from carelake.sources.workbooks import CONDITIONS_SCHEMA, read_condition_workbooks, read_workbooks
@@ -33,5 +34,6 @@ __all__ = [
     "read_sources",
     "read_workbooks",
     "source_sizes",
+    "text_schema",
     "write_jdbc",
 ]

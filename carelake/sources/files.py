@@ -20,16 +20,23 @@ from pyspark.sql import types as T
 SOURCE_NAMES = ("patients", "patient_gender", "conditions", "medications", "symptoms", "encounters")
 
 
-def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
     """Read headed CSV; every column is a string and empty fields are null.
 
     ``path`` may be a file, a folder or a glob.  Files stay splittable, so one
     large export is read by many tasks; pass ``multiLine="true"`` for exports
     whose quoted fields contain line breaks (such files are read whole).
+
+    With a declared ``schema`` no pass over the files is needed to learn the
+    columns, and every file's header is checked against the schema's names, so
+    an export with moved or renamed columns fails instead of being misread.
     """
     opts = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
     opts.update(options)
-    return spark.read.options(**opts).csv(path)
+    reader = spark.read.options(**opts)
+    if schema is not None:
+        reader = reader.schema(schema).option("enforceSchema", "false")
+    return reader.csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -64,6 +71,11 @@ class SourceSpec:
     options: Mapping[str, object] = field(default_factory=dict)
 
 
+def text_schema(columns) -> T.StructType:
+    """A schema of text columns, as headed text exports deliver them."""
+    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
+
+
 def read_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     if spec.format == "csv":
         return read_csv(spark, spec.path, **dict(spec.options))

@@ -7,6 +7,7 @@ import os
 import zipfile
 from datetime import date
 
+import pytest
 from pyspark.sql import types as T
 
 from carelake.plans.medications import read_typed_medications
@@ -128,3 +129,15 @@ def test_conditions_schema_is_typed():
     assert [f.dataType.simpleString() for f in CONDITIONS_SCHEMA.fields] == [
         "date", "date", "string", "string", "bigint", "string",
     ]
+
+
+def test_declared_schema_checks_headers(spark, scratch):
+    from carelake.sources import read_csv, text_schema
+
+    path = f"{scratch}/x"
+    os.makedirs(path)
+    with open(f"{path}/a.csv", "w") as fh:
+        fh.write("B,A\n1,2\n")
+    assert [tuple(r) for r in read_csv(spark, path, schema=text_schema(["B", "A"])).collect()] == [("1", "2")]
+    with pytest.raises(Exception):
+        read_csv(spark, path, schema=text_schema(["A", "B"])).collect()
