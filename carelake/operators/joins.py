@@ -125,10 +125,10 @@ def _largest_child(n: int) -> Column:
     return pick
 
 
-def _padding(base_keys: DataFrame, child: DataFrame, key: str) -> DataFrame:
-    """One all-null row of ``child`` for each base key that ``child`` lacks."""
-    child_keys = child.select(key).where(F.col(key).isNotNull()).distinct()
-    missing = base_keys.join(child_keys, on=key, how="left_anti")
+def _padding(plan: DataFrame, child: DataFrame, key: str, index: int) -> DataFrame:
+    """One all-null row of ``child`` for each base key that ``child`` lacks,
+    read from the fan-out plan (a zero count marks exactly those keys)."""
+    missing = plan.where(F.col(f"n{index}") == 0).select(key)
     return missing.select(
         *[F.col(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in child.schema.fields]
     )
@@ -151,8 +151,9 @@ def merge_many(
     spark = base.sparkSession
     children = list(children)
     n = len(children)
-    # The per-key plan is small (one row per key) and read three times below;
-    # checkpointing it keeps the inputs from being scanned again.
+    # The per-key plan is small (one row per key) and read several times below
+    # (totals, hot keys, padding rows); checkpointing it keeps the inputs from
+    # being scanned again for those.
     plan = fanout(base, children, key).checkpoint()
     sums = plan.agg(
         F.coalesce(F.sum("rows"), F.lit(0)),
@@ -188,12 +189,11 @@ def merge_many(
         return out.repartition(partitions, key, SALT)
 
     keyed = base.where(F.col(key).isNotNull())
-    base_keys = keyed.select(key).distinct()
     out = bucketed(keyed, 0)
     for i in join_order:
         child = children[i - 1]
         present = child.where(F.col(key).isNotNull())
-        padded = present.unionByName(_padding(base_keys, child, key))
+        padded = present.unionByName(_padding(plan, child, key, i))
         out = out.join(bucketed(padded, i), on=[key, SALT], how="inner")
     child_cols = [(f.name, f.dataType) for child in children for f in child.schema.fields if f.name != key]
 
