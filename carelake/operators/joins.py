@@ -141,12 +141,14 @@ def merge_many(
     *,
     rows_per_task: int = 250_000,
     min_partitions: int | None = None,
+    max_partitions: int = 100_000,
 ) -> DataFrame:
     """Chain left joins of several children onto ``base`` on one key.
 
     Each base row yields the product of ``max(1, matching rows)`` over the
     children; columns are the base columns, then each child's columns except
-    the key.  ``rows_per_task`` sets the planned output rows per join task.
+    the key.  ``rows_per_task`` sets the planned output rows per join task;
+    beyond ``max_partitions`` tasks each task takes more rows instead.
     """
     spark = base.sparkSession
     children = list(children)
@@ -163,7 +165,8 @@ def merge_many(
     # Join the child that multiplies the base least first: the largest product
     # is then formed only by the last join.
     join_order = sorted(range(1, n + 1), key=lambda i: sums[i])
-    partitions = max(min_partitions or spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task), 1)
+    wanted = max(min_partitions or spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task), 1)
+    partitions = min(wanted, max_partitions)
     share = max(1, math.ceil(total / partitions))
 
     hot = plan.where(F.col("rows") > share).select(

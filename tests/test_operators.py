@@ -192,3 +192,14 @@ def test_single_rule_checks(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,)], "v string")
     assert check_not_null(df, "v").first()["unexpected_count"] == 1
     assert check_unique(df, "v").first()["unexpected_count"] == 2
+
+
+def test_merge_many_with_few_partitions_still_exact(spark):
+    base = [("a", 1), ("a", 2), ("b", 3), (None, 4)]
+    child = [("a", "x")] * 7 + [("b", "y")]
+    bdf = spark.createDataFrame(base, "k string, v int")
+    cdf = spark.createDataFrame(child, "k string, w string")
+    got = merge_many(bdf, [cdf], "k", rows_per_task=1, max_partitions=2)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, spark.createDataFrame(
+        [r + (c[1],) for r in base for c in child if r[0] is not None and c[0] == r[0]] + [(None, 4, None)],
+        "k string, v int, w string").collect()))
