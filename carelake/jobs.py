@@ -346,3 +346,8 @@ def condition_episode_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_class_mix_per_facility(spark: SparkSession, folder: str) -> DataFrame:
     return visits.visit_class_mix_per_facility(_t(spark, folder, "encounters")["encounters"])
+
+
+def medication_cost_by_visit_class(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder, "medications", "encounters")
+    return visits.medication_cost_by_visit_class(t["medications"], t["encounters"])

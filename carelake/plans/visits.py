@@ -1,5 +1,5 @@
-"""Visits and condition episodes: cost per payer, visit mix per facility and
-episode lengths.
+"""Visits and condition episodes: cost per payer, visit mix per facility,
+dispensing cost per visit class and episode lengths.
 
 Both analyses first drop exactly repeated rows (re-sent records), then reduce
 with grouped aggregates that combine map-side, so a payer carrying a third of
@@ -88,6 +88,36 @@ def visit_class_mix_per_facility(encounters: DataFrame) -> DataFrame:
     )
 
 
+def medication_cost_by_visit_class(medications: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Per visit class: dispensings, distinct medications, distinct patients
+    and total dispensing cost, after dropping repeated dispensing rows.
+
+    Dispensings find their visit by lower-cased id; visits are first reduced
+    to one class per id, so the join never multiplies dispensings.  A
+    dispensing whose visit is missing counts under a null class.  The
+    dispensings are the streamed, preserved side of the join, so AQE may split
+    a visit with very many dispensings.
+    """
+    visit_class = (
+        encounters.where(F.col("Id").isNotNull())
+        .groupBy(F.lower("Id").alias("visit"))
+        .agg(F.min("ENCOUNTERCLASS").alias("encounter_type"))
+    )
+    dispensings = medications.dropDuplicates().select(
+        F.lower("ENCOUNTER").alias("visit"),
+        F.col("DESCRIPTION").alias("medication"),
+        F.lower("PATIENT").alias("patient"),
+        F.col("TOTALCOST").try_cast("decimal(12,2)").alias("cost"),
+    )
+    joined = dispensings.join(visit_class, "visit", "left")
+    return joined.groupBy("encounter_type").agg(
+        F.count(F.lit(1)).alias("dispensings"),
+        F.count_distinct("medication").alias("medications"),
+        F.count_distinct("patient").alias("patients"),
+        F.sum("cost").cast("decimal(22,2)").alias("total_cost"),
+    )
+
+
 ENCOUNTER_COST_BY_PAYER_SQL = """
 WITH v AS (SELECT DISTINCT * FROM encounters),
 p AS (SELECT PAYER AS payer, CAST(year(START) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS visits,
@@ -117,3 +147,15 @@ SELECT facility_id, encounter_type, visits,
   row_number() OVER (PARTITION BY facility_id ORDER BY visits DESC, encounter_type ASC NULLS FIRST) = 1 AS busiest
 FROM c
 """
+
+MEDICATION_COST_BY_VISIT_CLASS_SQL = """
+WITH vc AS (SELECT lower(Id) AS visit, min(ENCOUNTERCLASS) AS encounter_type FROM encounters
+            WHERE Id IS NOT NULL GROUP BY 1),
+d AS (SELECT DISTINCT * FROM medications)
+SELECT vc.encounter_type, CAST(count(*) AS BIGINT) AS dispensings,
+  CAST(count(DISTINCT d.DESCRIPTION) AS BIGINT) AS medications,
+  CAST(count(DISTINCT lower(d.PATIENT)) AS BIGINT) AS patients,
+  CAST(sum(TRY_CAST(d.TOTALCOST AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_cost
+FROM d LEFT JOIN vc ON lower(d.ENCOUNTER) = vc.visit
+GROUP BY vc.encounter_type
+"""
