@@ -203,3 +203,21 @@ def test_merge_many_with_few_partitions_still_exact(spark):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, spark.createDataFrame(
         [r + (c[1],) for r in base for c in child if r[0] is not None and c[0] == r[0]] + [(None, 4, None)],
         "k string, v int, w string").collect()))
+
+
+def test_hot_key_output_spreads_over_tasks(spark):
+    # Made-up keys: one key holds most child rows.
+    base = spark.createDataFrame([("hot", 0)] + [(f"k{i}", i) for i in range(1, 50)], "k string, v int")
+    child = spark.createDataFrame([("hot", i) for i in range(2000)] + [(f"k{i}", i) for i in range(1, 50)], "k string, w int")
+    out = merge_many(base, [child], "k", rows_per_task=200, min_partitions=8)
+    parts = out.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
+    assert out.where(F.col("k") == "hot").count() == 2000 and out.count() == 2049
+
+
+def test_repeated_lookup_id_keeps_every_copy(spark):
+    people = spark.createDataFrame([("P-1", "x"), ("P-1", "x"), ("P-2", "y")], "id string, sex string")
+    lookup = spark.createDataFrame([("p-1", "F")] * 5000 + [("P-1", None)] * 3 + [("p-2", "M")], "Id string, sex string")
+    out = replace_from_lookup(people, lookup, "id", "Id", "sex")
+    counts = {tuple(r[:2]): r[2] for r in out.groupBy("id", "sex").count().collect()}
+    assert counts == {("P-1", "F"): 10000, ("P-1", None): 6, ("P-2", "M"): 1}
