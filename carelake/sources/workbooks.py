@@ -51,8 +51,14 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Concatenated text of <t> children (plain or rich-text runs)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item: its own <t>, or the <t> of each rich-text run.
+
+    Phonetic guides (<rPh>) also hold <t> elements but are not part of the
+    cell's text, so only direct and run-level <t> elements are read.
+    """
+    parts = [t.text or "" for t in node.findall(f"{_MAIN}t")]
+    parts += [t.text or "" for t in node.findall(f"{_MAIN}r/{_MAIN}t")]
+    return "".join(parts)
 
 
 def _sheet_path(zf: zipfile.ZipFile, sheet: str) -> tuple[str, bool]:

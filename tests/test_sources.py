@@ -141,3 +141,14 @@ def test_declared_schema_checks_headers(spark, scratch):
     assert [tuple(r) for r in read_csv(spark, path, schema=text_schema(["B", "A"])).collect()] == [("1", "2")]
     with pytest.raises(Exception):
         read_csv(spark, path, schema=text_schema(["A", "B"])).collect()
+
+
+def test_phonetic_guides_are_not_text():
+    from xml.etree import ElementTree as ET
+
+    from carelake.sources.workbooks import _text_of
+
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    plain = ET.fromstring(f'<si xmlns="{ns}"><t>Tokyo</t><rPh sb="0" eb="1"><t>toukyou</t></rPh></si>')
+    runs = ET.fromstring(f'<si xmlns="{ns}"><r><t>Lu</t></r><r><t>pus</t></r><rPh><t>x</t></rPh></si>')
+    assert _text_of(plain) == "Tokyo" and _text_of(runs) == "Lupus"
