@@ -24,6 +24,9 @@ from carelake.sources.warehouse import ParquetWarehouse, publish_tables
 # Run time used by the stored-check-results job.
 CHECK_RUN_TIME = datetime(2026, 12, 31, 23, 0, 0, tzinfo=timezone.utc)
 
+# Tables appended before the stop in the rerun job.
+STOPPED_AFTER = 3
+
 
 def _utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -321,7 +324,7 @@ def daily_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def daily_etl_rerun(spark: SparkSession, folder: str, stopped_after: int = 3) -> DataFrame:
+def daily_etl_rerun(spark: SparkSession, folder: str, stopped_after: int = STOPPED_AFTER) -> DataFrame:
     """A run that appended only its first ``stopped_after`` tables, then a full
     rerun on the same inputs; reports each warehouse table's row count."""
     wh = _warehouse(spark)
@@ -351,3 +354,60 @@ def visit_class_mix_per_facility(spark: SparkSession, folder: str) -> DataFrame:
 def medication_cost_by_visit_class(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder, "medications", "encounters")
     return visits.medication_cost_by_visit_class(t["medications"], t["encounters"])
+
+
+# ---- the same results stated in SQL over the raw tables -----------------------
+
+def _conformed_counts_sql() -> str:
+    from carelake.plans.conform import CONFORMED_CONDITIONS_SQL, CONFORMED_ENCOUNTERS_SQL
+    from carelake.plans.medications import CONFORMED_MEDICATIONS_SQL
+    from carelake.plans.patients import CONFORMED_PATIENTS_SQL
+
+    groups = (
+        "SELECT DISTINCT lower(PATIENT), GENDER, RACE, ETHNICITY, AGE_BEGIN, AGE_END "
+        "FROM symptoms WHERE SYMPTOMS IS NOT NULL"
+    )
+    parts = [
+        ("patients", CONFORMED_PATIENTS_SQL),
+        ("conditions", CONFORMED_CONDITIONS_SQL),
+        ("medications", CONFORMED_MEDICATIONS_SQL),
+        ("encounters", CONFORMED_ENCOUNTERS_SQL),
+        ("symptoms", groups),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM ({sql})" for name, sql in parts
+    )
+
+
+PUBLISHED_ROW_COUNTS_SQL = _conformed_counts_sql()
+
+WIDE_ROWS_WRITTEN_SQL = (
+    f"SELECT 'wide_table' AS table_name, wide_rows AS rows_written FROM ({wide.WIDE_TABLE_SIZE_SQL})"
+)
+
+DAILY_RUN_ROWS_SQL = f"{PUBLISHED_ROW_COUNTS_SQL}\nUNION ALL\n{WIDE_ROWS_WRITTEN_SQL}"
+
+RERUN_ROWS_PRESENT_SQL = f"""
+SELECT table_name, CAST(rows_written * CASE WHEN table_name IN
+  ({", ".join(f"'{t}'" for t in daily.PUBLISH_ORDER[:STOPPED_AFTER])}) THEN 2 ELSE 1 END AS BIGINT) AS rows_present
+FROM ({DAILY_RUN_ROWS_SQL})
+"""
+
+APPENDED_TWICE_SQL = (
+    f"SELECT * FROM ({conform.CONFORMED_ENCOUNTERS_SQL})\nUNION ALL\nSELECT * FROM ({conform.CONFORMED_ENCOUNTERS_SQL})"
+)
+
+
+def _stored_results_sql() -> str:
+    from carelake.operators.quality import run_name
+    from carelake.plans.patients import CONFORMED_PATIENTS_SQL
+
+    name = run_name(CHECK_RUN_TIME, checks.PATIENTS_SUITE.name)
+    stamp = CHECK_RUN_TIME.strftime("%Y-%m-%d %H:%M:%S")
+    return (
+        f"SELECT '{name}' AS run_name, TIMESTAMP '{stamp}' AS run_time, * "
+        f"FROM ({checks.patient_check_sql(CONFORMED_PATIENTS_SQL)})"
+    )
+
+
+STORED_CHECK_RESULTS_SQL = _stored_results_sql()
