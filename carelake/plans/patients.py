@@ -289,3 +289,26 @@ def patient_identity_clusters(conformed: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("node").alias("patient_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+# Identity clusters in SQL: members link to the smallest id of each shared
+# value (star edges), and reachability over those edges is closed recursively.
+PATIENT_CLUSTERS_SQL = f"""
+WITH RECURSIVE c AS ({CONFORMED_PATIENTS_SQL}),
+n AS (SELECT DISTINCT patient_id AS node FROM c WHERE patient_id IS NOT NULL),
+m AS (
+  SELECT patient_id AS node, 'ssn:' || social_security_number AS grp FROM c
+    WHERE patient_id IS NOT NULL AND social_security_number IS NOT NULL
+  UNION SELECT patient_id, 'passport:' || passport_number FROM c
+    WHERE patient_id IS NOT NULL AND passport_number IS NOT NULL
+  UNION SELECT patient_id, 'drivers:' || drivers_name_plate FROM c
+    WHERE patient_id IS NOT NULL AND drivers_name_plate IS NOT NULL
+  UNION SELECT patient_id, 'identity:' || CAST(to_json({{'f': first_name, 'l': last_name, 'm': marital_status,
+    's': sex}}) AS VARCHAR) FROM c WHERE patient_id IS NOT NULL),
+star AS (SELECT node, min(node) OVER (PARTITION BY grp) AS hub FROM m),
+e AS (SELECT node AS a, hub AS b FROM star UNION SELECT hub AS a, node AS b FROM star),
+reach(node, r) AS (SELECT node, node FROM n UNION SELECT reach.node, e.b FROM reach JOIN e ON reach.r = e.a),
+lab AS (SELECT node, min(r) AS cluster_id FROM reach GROUP BY node)
+SELECT node AS patient_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
+FROM lab
+"""
