@@ -254,6 +254,33 @@ def pathology_column_names(pathologies: Sequence[str | None]) -> list[str]:
     return out
 
 
+def symptom_score_rows(symptoms: DataFrame, numeric: bool = True) -> DataFrame:
+    """One row per report with a packed list: the six group keys, the
+    pathology, and the largest score of each tracked symptom in that report
+    (``__rash``, ``__joint_pain``, ...), parsed with higher-order functions."""
+    return symptom_groups(symptoms).select(
+        *SYMPTOM_KEY_NAMES,
+        "pathology",
+        *[row_symptom_max("symptoms", s, numeric).alias(f"__{c}") for s, c in TRACKED_SYMPTOMS.items()],
+    )
+
+
+def pivot_symptom_rows(rows: DataFrame, pathologies: Sequence[str | None] | None = None) -> DataFrame:
+    """Pivot score rows to one column per pathology and symptom (see
+    :func:`conform_symptoms`); pathologies are discovered from the rows when
+    not given."""
+    if pathologies is None:
+        pathologies = discover_values(rows, "pathology")
+    names = pathology_column_names(pathologies)
+    aggs = []
+    i = 0
+    for p in pathologies:
+        for c in TRACKED_SYMPTOMS.values():
+            aggs.append(F.max(F.when(_pathology_matches(p), F.col(f"__{c}"))).alias(names[i]))
+            i += 1
+    return rows.groupBy(*SYMPTOM_KEY_NAMES).agg(*aggs)
+
+
 def conform_symptoms(
     symptoms: DataFrame, pathologies: Sequence[str | None] | None = None, numeric: bool = True
 ) -> DataFrame:
@@ -272,19 +299,7 @@ def conform_symptoms(
     """
     if pathologies is None:
         pathologies = discover_pathologies(symptoms)
-    names = pathology_column_names(pathologies)
-    rows = symptom_groups(symptoms).select(
-        *SYMPTOM_KEY_NAMES,
-        "pathology",
-        *[row_symptom_max("symptoms", s, numeric).alias(f"__{c}") for s, c in TRACKED_SYMPTOMS.items()],
-    )
-    aggs = []
-    i = 0
-    for p in pathologies:
-        for c in TRACKED_SYMPTOMS.values():
-            aggs.append(F.max(F.when(_pathology_matches(p), F.col(f"__{c}"))).alias(names[i]))
-            i += 1
-    return rows.groupBy(*SYMPTOM_KEY_NAMES).agg(*aggs)
+    return pivot_symptom_rows(symptom_score_rows(symptoms, numeric), pathologies)
 
 
 def symptom_scores(symptoms: DataFrame, by_pathology: bool = False) -> DataFrame:

@@ -30,6 +30,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.symptoms import TRACKED_SYMPTOMS
 from carelake.operators.quality import run_name, store_check_results
 from carelake.plans.checks import PATIENTS_SUITE, validate_patients
 from carelake.plans.conform import (
@@ -39,8 +40,9 @@ from carelake.plans.conform import (
     conform_medications,
     conform_patients,
     conform_symptoms,
+    pivot_symptom_rows,
+    symptom_score_rows,
 )
-from carelake.functions.symptoms import TRACKED_SYMPTOMS
 from carelake.plans.wide import wide_table
 from carelake.sources.files import SourceSpec, read_sources
 from carelake.sources.warehouse import publish_tables
@@ -85,6 +87,25 @@ def conform_all(raw: Mapping[str, DataFrame], pathologies: Sequence[str | None]
     }
 
 
+def _stage(spark: SparkSession, raw: Mapping[str, DataFrame], staging: str, pathologies) -> dict[str, DataFrame]:
+    """Write the conformed tables to the staging folder, reading each source once.
+
+    Symptom reports are staged as parsed score rows first, so discovering the
+    pathologies and pivoting both read the staged rows, not the source.
+    """
+    for name, df in (
+        ("patients", conform_patients(raw["patients"], raw["patient_gender"])),
+        ("conditions", conform_conditions(raw["conditions"])),
+        ("medications", conform_medications(raw["medications"])),
+        ("encounters", conform_encounters(raw["encounters"])),
+        ("symptom_rows", symptom_score_rows(raw["symptoms"])),
+    ):
+        df.write.mode("overwrite").parquet(f"{staging}/{name}")
+    rows = spark.read.parquet(f"{staging}/symptom_rows")
+    pivot_symptom_rows(rows, pathologies).write.mode("overwrite").parquet(f"{staging}/symptoms")
+    return {n: spark.read.parquet(f"{staging}/{n}") for n in PUBLISH_ORDER[:5]}
+
+
 def symptom_groups_from_pivot(symptoms: DataFrame) -> DataFrame:
     """Per report group, each tracked symptom's largest score over every
     pathology column of the pivoted symptom table."""
@@ -120,10 +141,7 @@ def run_daily_etl(
     made_staging = staging is None
     staging = staging or shared_folder(spark, "daily-staging")
     try:
-        raw = read_sources(spark, sources)
-        for name, df in conform_all(raw, pathologies).items():
-            df.write.mode("overwrite").parquet(f"{staging}/{name}")
-        staged = {n: spark.read.parquet(f"{staging}/{n}") for n in PUBLISH_ORDER[:5]}
+        staged = _stage(spark, read_sources(spark, sources), staging, pathologies)
 
         results = store_check_results(validate_patients(staged["patients"], PATIENTS_SUITE), results_path, run_time)
         failed = [(r["rule"], r["column_name"]) for r in results.where(~F.col("success")).select("rule", "column_name").collect()]
