@@ -111,9 +111,14 @@ def symptom_groups_from_pivot(symptoms: DataFrame) -> DataFrame:
     pathology column of the pivoted symptom table."""
     scores = []
     for suffix in TRACKED_SYMPTOMS.values():
-        cols = [c for c in symptoms.columns if c.endswith(f"_{suffix}") and c not in SYMPTOM_KEY_NAMES]
-        scores.append((F.greatest(*[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0])).alias(suffix)
-                      if cols else F.lit(None).cast("bigint").alias(suffix))
+        cols = [F.col(c) for c in symptoms.columns if c.endswith(f"_{suffix}") and c not in SYMPTOM_KEY_NAMES]
+        if not cols:
+            score = F.lit(None).cast("bigint")
+        elif len(cols) == 1:
+            score = cols[0]
+        else:
+            score = F.greatest(*cols)
+        scores.append(score.alias(suffix))
     return symptoms.select(*SYMPTOM_KEY_NAMES, *scores)
 
 
@@ -144,7 +149,8 @@ def run_daily_etl(
         staged = _stage(spark, read_sources(spark, sources), staging, pathologies)
 
         results = store_check_results(validate_patients(staged["patients"], PATIENTS_SUITE), results_path, run_time)
-        failed = [(r["rule"], r["column_name"]) for r in results.where(~F.col("success")).select("rule", "column_name").collect()]
+        failing = results.where(~F.col("success")).select("rule", "column_name")
+        failed = [(r["rule"], r["column_name"]) for r in failing.collect()]
         if failed:
             message = f"run {run_name(run_time, PATIENTS_SUITE.name)}: failing rules {failed}"
             if on_failure == "raise":
