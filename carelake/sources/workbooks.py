@@ -298,7 +298,7 @@ def read_workbooks(
         by_header = False
     else:
         if isinstance(schema, str):
-            schema = T._parse_datatype_string(schema)
+            schema = T.StructType.fromDDL(schema)
         by_header = True
     return files.mapInArrow(_decoder(sheet, schema, by_header), schema)
 

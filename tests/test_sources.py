@@ -152,3 +152,32 @@ def test_phonetic_guides_are_not_text():
     plain = ET.fromstring(f'<si xmlns="{ns}"><t>Tokyo</t><rPh sb="0" eb="1"><t>toukyou</t></rPh></si>')
     runs = ET.fromstring(f'<si xmlns="{ns}"><r><t>Lu</t></r><r><t>pus</t></r><rPh><t>x</t></rPh></si>')
     assert _text_of(plain) == "Tokyo" and _text_of(runs) == "Lupus"
+
+
+def test_workbook_cell_kinds(spark, scratch):
+    # Made-up sheet for the test: 1904 dates, booleans, formula text, a custom date format.
+    files = {
+        "xl/workbook.xml": f'<workbook {_NS} {_R}><workbookPr date1904="1"/><sheets>'
+        f'<sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships {_PKG}><Relationship Id="rId1" Type="{_WS}" '
+        'Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/styles.xml": f'<styleSheet {_NS}><numFmts count="1"><numFmt numFmtId="170" formatCode="dd/mm/yyyy"/>'
+        '</numFmts><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="170"/></cellXfs></styleSheet>',
+        "xl/worksheets/sheet1.xml": f"<worksheet {_NS}><sheetData>"
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>D</t></is></c><c r="B1" t="inlineStr"><is><t>B</t></is></c>'
+        '<c r="C1" t="inlineStr"><is><t>F</t></is></c></row>'
+        '<row r="2"><c r="A2" s="1"><v>0</v></c><c r="B2" t="b"><v>1</v></c>'
+        '<c r="C2" t="str"><f>A1</f><v> spaced </v></c></row>'
+        "</sheetData></worksheet>",
+    }
+    os.makedirs(f"{scratch}/k")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for name, body in files.items():
+            zf.writestr(name, body)
+    with open(f"{scratch}/k/one.xlsx", "wb") as fh:
+        fh.write(buf.getvalue())
+    typed = read_workbooks(spark, f"{scratch}/k", schema="D date, B boolean, F string").collect()
+    assert [tuple(r) for r in typed] == [(date(1904, 1, 1), True, " spaced ")]
+    text = read_workbooks(spark, f"{scratch}/k").collect()
+    assert [tuple(r) for r in text] == [("1904-01-01", "TRUE", " spaced ")]
