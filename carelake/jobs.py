@@ -44,84 +44,103 @@ def _conformed_patients(spark: SparkSession, folder: str) -> DataFrame:
 # ---- conforming -------------------------------------------------------------
 
 def conform_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients renamed and cleaned, sex taken from the lookup matched on lower-cased ids."""
     return _conformed_patients(spark, folder)
 
 
 def conform_patients_exact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients conformed with the sex lookup matched on exact, case-sensitive ids."""
     t = _t(spark, folder, "patients", "patient_gender")
     return conform.conform_patients(t["patients"], t["patient_gender"], normalize_keys=False)
 
 
 def conform_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Condition episodes under warehouse names with lower-cased patient and visit ids."""
     return conform.conform_conditions(_t(spark, folder, "conditions")["conditions"])
 
 
 def conform_medications(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispensings under warehouse names, ids lower-cased, reason code as an integer."""
     return conform.conform_medications(_t(spark, folder, "medications")["medications"])
 
 
 def conform_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits under warehouse names, ids lower-cased, diagnosis code as an integer."""
     _utc(spark)
     return conform.conform_encounters(_t(spark, folder, "encounters")["encounters"])
 
 
 def conform_symptoms(spark: SparkSession, folder: str) -> DataFrame:
+    """Symptom scores pivoted per pathology and symptom, pathologies discovered from the data."""
     return conform.conform_symptoms(_t(spark, folder, "symptoms")["symptoms"])
 
 
 def conform_symptoms_fixed_pathologies(spark: SparkSession, folder: str) -> DataFrame:
+    """Symptom scores pivoted for the fixed pathology list, compared as numbers."""
     return conform.conform_symptoms(_t(spark, folder, "symptoms")["symptoms"], conform.PATHOLOGIES)
 
 
 def conform_symptoms_text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Symptom scores pivoted for the fixed pathology list, kept and compared as text."""
     return conform.conform_symptoms(_t(spark, folder, "symptoms")["symptoms"], conform.PATHOLOGIES, numeric=False)
 
 
 # ---- patients ---------------------------------------------------------------
 
 def distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient records, distinct people and surplus duplicate records."""
     return patients.distinct_patients(_conformed_patients(spark, folder))
 
 
 def race_sex_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of patients per race and sex, with chart label and rounded text."""
     return patients.race_sex_distribution(_conformed_patients(spark, folder), 0)
 
 
 def race_sex_distribution_reported(spark: SparkSession, folder: str) -> DataFrame:
+    """Race and sex shares with a correction of 8 taken off the denominator."""
     return patients.race_sex_distribution(_conformed_patients(spark, folder), 8)
 
 
 def race_sex_distribution_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Race and sex shares counting each identity once."""
     return patients.race_sex_distribution(patients.deduplicate_patients(_conformed_patients(spark, folder)), 0)
 
 
 def patient_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Identities held by two or more patient records."""
     return patients.patient_duplicate_groups(_conformed_patients(spark, folder))
 
 
 def deduplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """One patient record per identity, the one with the smallest patient id."""
     return patients.deduplicate_patients(_conformed_patients(spark, folder))
 
 
 def shared_identifier_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Identity numbers held by two or more distinct patients."""
     return patients.shared_identifier_groups(_t(spark, folder, "patients")["patients"])
 
 
 def sex_lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the sex lookup covers the patients, with and without ignoring id case."""
     t = _t(spark, folder, "patients", "patient_gender")
     return patients.sex_lookup_coverage(t["patients"], t["patient_gender"])
 
 
 def patient_gender_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients whose sex lookup rows disagree."""
     return patients.gender_conflicts(_t(spark, folder, "patient_gender")["patient_gender"])
 
 
 def patients_without_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients lacking conditions, medications or symptom reports."""
     t = _t(spark, folder, "patients", "conditions", "medications", "symptoms")
     return patients.patients_without_records(t["patients"], t["conditions"], t["medications"], t["symptoms"])
 
 
 def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient records grouped into people through shared identifiers, transitively."""
     return patients.patient_identity_clusters(_conformed_patients(spark, folder))
 
 
@@ -132,31 +151,38 @@ def _symptoms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symptom_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Packed symptom lists unpacked into items with name and score text."""
     return symptoms.symptom_items(_symptoms(spark, folder))
 
 
 def symptom_max_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest score per symptom name, report group and pathology."""
     return symptoms.symptom_max_by_name(_symptoms(spark, folder))
 
 
 def symptoms_all_at_least(spark: SparkSession, folder: str) -> DataFrame:
+    """Report groups whose four tracked symptom scores all reach 30."""
     return symptoms.symptoms_all_at_least(_symptoms(spark, folder), 30)
 
 
 def symptom_threshold_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of patients whose four tracked symptom scores all reach 30."""
     t = _t(spark, folder, "patients", "symptoms")
     return symptoms.symptom_threshold_share(t["patients"], t["symptoms"], 30)
 
 
 def symptom_threshold_by_pathology(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pathology, the share of its patients whose four scores all reach 30."""
     return symptoms.symptom_threshold_by_pathology(_symptoms(spark, folder), 30)
 
 
 def malformed_symptom_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Packed items that yield no name and score, with their counts."""
     return symptoms.malformed_symptom_items(_symptoms(spark, folder))
 
 
 def symptom_output_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Pathologies a pivot would discover, their column prefixes and collisions."""
     return symptoms.symptom_output_columns(_symptoms(spark, folder))
 
 
@@ -167,94 +193,115 @@ def _medications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def medications_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispensing points per start time and medication, repeated rows removed."""
     _utc(spark)
     return medications.medications_over_time(_medications(spark, folder))
 
 
 def distinct_medications_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct medications and dispensings per UTC day, repeated rows removed."""
     return medications.distinct_medications_per_day(_medications(spark, folder))
 
 
 def approx_distinct_medications_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched estimate of distinct medications per UTC day."""
     return medications.approx_distinct_medications_per_day(_medications(spark, folder))
 
 
 def medication_time_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per medication, first and last dispensing, dispensings and patients."""
     _utc(spark)
     return medications.medication_time_span(_medications(spark, folder))
 
 
 def medication_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly repeated dispensing rows counted before and after removal."""
     return medications.medication_duplicate_counts(_medications(spark, folder))
 
 
 def repeated_medication_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispensing rows present more than once, with their copies."""
     return medications.repeated_medication_rows(_medications(spark, folder))
 
 
 def medications_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """The dispensing export with exactly repeated rows removed."""
     return medications.deduplicated_medications(_medications(spark, folder))
 
 
 def distinct_medications(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct medications ever dispensed."""
     return medications.distinct_medications(_medications(spark, folder))
 
 
 def medication_rows_for_drug(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed dispensings of the most dispensed medication."""
     return medications.medication_rows_for_drug(_medications(spark, folder))
 
 
 def typed_medications(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed dispensings with typed times, money and quantities."""
     _utc(spark)
     return medications.typed_medications(_medications(spark, folder))
 
 
 def unparsed_medication_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Start and stop texts that are not valid timestamps, with counts."""
     return medications.unparsed_medication_dates(_medications(spark, folder))
 
 
 # ---- profiles ---------------------------------------------------------------
 
 def raw_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts of every column of every raw source."""
     return profiling.raw_null_profile(load_tables(spark, folder))
 
 
 def id_uniqueness_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Uniqueness of lower-cased patient and visit ids where they are keys."""
     return profiling.id_uniqueness_checks(_t(spark, folder, "patients", "patient_gender", "encounters"))
 
 
 def patient_id_case_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How inconsistently each source cases its patient ids."""
     return profiling.patient_id_case_report(load_tables(spark, folder))
 
 
 def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose patient or visit cannot be found, ignoring id case."""
     return profiling.orphan_records(load_tables(spark, folder))
 
 
 def uncastable_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code values that do not become integers, and those beyond 32 bits."""
     return profiling.uncastable_codes(_t(spark, folder, "patients", "medications", "encounters"))
 
 
 def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched estimate of distinct patients referenced by each source."""
     return profiling.approx_distinct_patients(load_tables(spark, folder))
 
 
 # ---- checks -----------------------------------------------------------------
 
 def validate_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient check suite on conformed patients, one row per rule."""
     return checks.validate_patients(_conformed_patients(spark, folder))
 
 
 def validate_raw_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient check suite on the raw export under raw column names."""
     return checks.validate_raw_patients(_t(spark, folder, "patients")["patients"])
 
 
 def failing_patient_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conformed patient row that breaks a rule of the suite."""
     t = _t(spark, folder, "patients", "patient_gender")
     return checks.failing_patient_rows(t["patients"], t["patient_gender"])
 
 
 def store_check_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The suite's results stored under the run name and read back."""
     _utc(spark)
     store = daily.shared_folder(spark, "check-results")
     return store_results(checks.validate_patients(_conformed_patients(spark, folder)), store, CHECK_RUN_TIME)
@@ -267,11 +314,13 @@ def _wide_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def build_wide_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide patient table: conditions, medications and symptom groups per patient."""
     t = _wide_inputs(spark, folder)
     return wide.build_wide_table(t["patients"], t["patient_gender"], t["conditions"], t["medications"], t["symptoms"])
 
 
 def wide_fanout_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient, the wide-table rows the joins will produce."""
     t = _wide_inputs(spark, folder)
     return wide.wide_fanout_per_patient(
         t["patients"], t["patient_gender"], t["conditions"], t["medications"], t["symptoms"]
@@ -279,6 +328,7 @@ def wide_fanout_per_patient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_table_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and largest per-patient wide-table rows, without building it."""
     return wide.wide_table_size(wide_fanout_per_patient(spark, folder))
 
 
@@ -339,19 +389,23 @@ def daily_etl_rerun(spark: SparkSession, folder: str, stopped_after: int = STOPP
 # ---- visits -----------------------------------------------------------------
 
 def encounter_cost_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and claimed, covered and uncovered cost per payer and year."""
     _utc(spark)
     return visits.encounter_cost_by_payer(_t(spark, folder, "encounters")["encounters"])
 
 
 def condition_episode_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes, ongoing episodes and episode lengths per condition."""
     return visits.condition_episode_lengths(_t(spark, folder, "conditions")["conditions"])
 
 
 def visit_class_mix_per_facility(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit classes per facility with their shares and the busiest class."""
     return visits.visit_class_mix_per_facility(_t(spark, folder, "encounters")["encounters"])
 
 
 def medication_cost_by_visit_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispensings, medications, patients and dispensing cost per visit class."""
     t = _t(spark, folder, "medications", "encounters")
     return visits.medication_cost_by_visit_class(t["medications"], t["encounters"])
 
