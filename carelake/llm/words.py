@@ -55,8 +55,13 @@ def _powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def hashed_words(texts: list[bytes], breaks: bytes = SPACE_BREAKS) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of the texts in order, and the number of words in each text."""
+def hashed_words(
+    texts: list[bytes], breaks: bytes = SPACE_BREAKS, beginnings: tuple[int, ...] = ()
+) -> tuple[np.ndarray, ...]:
+    """The hash of every word of the texts in order, and the number of words in each text.
+
+    For each length in ``beginnings`` follow the hashes of the words' first bytes.
+    """
     data = np.frombuffer(b" ".join(texts).translate(_LOWER) + b" ", np.uint8)
     is_break = np.zeros(256, bool)
     is_break[list(breaks)] = True
@@ -67,9 +72,11 @@ def hashed_words(texts: list[bytes], breaks: bytes = SPACE_BREAKS) -> tuple[np.n
     starts, ends = edge[0::2], edge[1::2]
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * _powers(_BASE_INVERSE, len(data))[starts])
+    scale = _powers(_BASE_INVERSE, len(data))[starts]
     borders = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return hashes, np.diff(np.searchsorted(starts, borders))
+    counts = np.diff(np.searchsorted(starts, borders))
+    parts = [mix((total[np.minimum(ends, starts + n)] - total[starts]) * scale) for n in beginnings]
+    return mix((total[ends] - total[starts]) * scale), counts, *parts
 
 
 def word_hash(word: str) -> int:
@@ -104,3 +111,11 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
     fresh[ends[(ends > 0) & (ends < len(value))]] = True
     kept = np.concatenate(([0], np.cumsum(fresh)))[ends]
     return value[fresh], np.diff(kept, prepend=0)
+
+
+def positions(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """1 + the place of each value in the sorted ``known``, or 0 where it is missing."""
+    if not len(known):
+        return np.zeros(len(values), np.int64)
+    place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[place] == values, place + 1, 0)
