@@ -24,7 +24,7 @@ from carelake.llm.learning import labelled_sample
 from carelake.llm.words import PUNCTUATION_BREAKS, blocks, hashed_words, positions
 
 #: Labelled documents to learn from, and signs (words and word beginnings) that the models weigh.
-SAMPLE, SIGNS = 10_000, 256
+SAMPLE, SIGNS = 6_000, 256
 BEGINNINGS = (4, 5)
 FOLDS = 3
 #: Penalty on squared weights.
@@ -110,7 +110,7 @@ def train_chain(texts: list[bytes], categories: dict[str, np.ndarray]) -> Chain:
     expected = (n + other) * last.mean()
     gain = np.where(n > expected, n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-9)) - (n - expected), 0)
     chosen = np.sort(signs[np.argsort(-gain, kind="stable")[:SIGNS]])
-    inputs = _present(texts, chosen)
+    inputs = np.concatenate([_present(texts[start:end], chosen) for start, end in blocks(texts)])
     fold = np.arange(len(texts)) % FOLDS
     earlier, weights = np.zeros((len(texts), 0)), []
     for target in categories.values():
