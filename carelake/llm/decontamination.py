@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.staging import staged
-from carelake.llm.words import PUNCTUATION_BREAKS, blocks, hashed_words, positions
+from carelake.llm.words import PUNCTUATION_BREAKS, blocks, hashed_words, positions, text_blocks
 
 #: Words by which passages advance; a passage has twice as many.
 STRIDE = 24
@@ -79,13 +79,11 @@ def _numbered(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """``doc_id`` and ``words``: each whole text as places in the vocabulary, 0 for other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [(t or "").lower().encode() for t in batch.column("text").to_pylist()]
-            for start, end in blocks(texts):
-                words, counts = hashed_words(texts[start:end], PUNCTUATION_BREAKS)
-                places = positions(vocabulary, words).astype(np.int32)
-                packed = [p.tobytes() for p in np.split(places, np.cumsum(counts)[:-1])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[start:end], pa.array(packed, pa.binary())], ["doc_id", "words"])
+        for batch, texts in text_blocks(batches):
+            words, counts = hashed_words([t.decode().lower().encode() for t in texts], PUNCTUATION_BREAKS)
+            places = positions(vocabulary, words).astype(np.int32)
+            packed = [p.tobytes() for p in np.split(places, np.cumsum(counts)[:-1])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "words"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, f"doc_id {id_type}, words binary")

@@ -22,19 +22,19 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 from carelake.llm.lexicon import Lexicon, packed_lexicon
-from carelake.llm.staging import shared_folder
-from carelake.llm.words import blocks
+from carelake.llm.staging import shared_folder, staged
+from carelake.llm.words import blocks, text_blocks
 
 #: Words in the lexicon, and the longest one in bytes.
-LEXICON_WORDS, LEXICON_BYTES = 100_000, 64
+LEXICON_WORDS, LEXICON_BYTES = 50_000, 64
 #: Distinct words that a task remembers at a time.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 
 #: White space to Python, but ordinary signs to the vocabulary's split rule.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -229,7 +229,12 @@ def publish_lexicon(docs: DataFrame, rules: str) -> str:
     before the first task there that needs it.
     """
     spark = docs.sparkSession
-    top = word_counts(docs, rules).orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).collect()
+    counts = staged(word_counts(docs, rules))
+    # The least frequency that leaves few enough words: equally frequent words come in together or not at all.
+    levels = counts.groupBy("n").agg(F.count("*").alias("words"))
+    above = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = levels.select("n", above.alias("above")).where(F.col("above") <= LEXICON_WORDS).agg(F.min("n")).first()[0]
+    top = counts.where(F.col("n") >= least).collect() if least else []
     known = vocabulary(rules)
     content = packed_lexicon({r.word.encode(): known.merge(r.word.encode()) for r in top})
     folder = shared_folder(spark)
@@ -253,13 +258,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, keep: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = _encoder(rules, SparkFiles.get(name))
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for start, end in blocks([t or b"" for t in texts]):
-                ids = [encoded.text((t or b"").decode()) for t in texts[start:end]]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c)[start:end] for c in keep), pa.array(ids, pa.binary())], [*keep, "token_ids"]
-                )
+        for batch, texts in text_blocks(batches):
+            ids = pa.array([encoded.text(t.decode()) for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), ids], [*keep, "token_ids"])
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, f"{fields}, token_ids binary")

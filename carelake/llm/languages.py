@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.learning import held_out, labelled_sample
-from carelake.llm.words import _LOWER, blocks
+from carelake.llm.words import _LOWER, text_blocks
 
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 8
 #: Documents to learn from, and windows of each, evenly spread over its text.
@@ -128,21 +128,18 @@ def train(texts: list[bytes], languages: list[str], passes: int = 6, rate: float
 
 def _predicted(network: ByteNetwork, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            for start, end in blocks(texts):
-                some = texts[start:end]
-                rows, owner = windows(some)
-                total = np.zeros((end - start, len(network.languages)))
-                if len(rows):
-                    np.add.at(total, owner, network.probabilities(rows) * (rows != 0).sum(axis=1, keepdims=True))
-                share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
-                lettered = [any(map(str.isalpha, t.decode())) for t in some]
-                names = [network.languages[i] if ok else "und" for i, ok in zip(share.argmax(axis=1).tolist(), lettered)]
-                scores = np.where(lettered, np.clip(share.max(axis=1), 0, 1), 0.0)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c)[start:end] for c in kept), pa.array(names), pa.array(scores)], [*kept, "lang_pred", "score"]
-                )
+        for batch, texts in text_blocks(batches):
+            rows, owner = windows(texts)
+            total = np.zeros((len(texts), len(network.languages)))
+            if len(rows):
+                np.add.at(total, owner, network.probabilities(rows) * (rows != 0).sum(axis=1, keepdims=True))
+            share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
+            lettered = [any(map(str.isalpha, t.decode())) for t in texts]
+            names = [network.languages[i] if ok else "und" for i, ok in zip(share.argmax(axis=1).tolist(), lettered)]
+            scores = np.where(lettered, np.clip(share.max(axis=1), 0, 1), 0.0)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), pa.array(names), pa.array(scores)], [*kept, "lang_pred", "score"]
+            )
 
     return run
 

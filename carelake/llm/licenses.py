@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.words import PUNCTUATION_BREAKS, blocks, hashed_words, word_hash
+from carelake.llm.words import PUNCTUATION_BREAKS, hashed_words, text_blocks, word_hash
 
 
 @dataclass(frozen=True)
@@ -163,17 +163,15 @@ def _scanned(templates: tuple[Template, ...], kept: list[str]):
     shape = pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("start", pa.int64()), ("length", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            for start, end in blocks(texts):
-                words, counts = hashed_words(texts[start:end], PUNCTUATION_BREAKS)
-                found: list[list[dict]] = [[] for _ in range(end - start)]
-                for text, t, first, length in matches(words, counts, templates).tolist():
-                    found[text].append({"label": templates[t].label, "phrase": templates[t].phrase, "start": first, "length": length})
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c)[start:end] for c in kept), pa.array(counts, pa.int64()), pa.array(found, pa.list_(shape))],
-                    [*kept, "n_words", "licenses"],
-                )
+        for batch, texts in text_blocks(batches):
+            words, counts = hashed_words(texts, PUNCTUATION_BREAKS)
+            found: list[list[dict]] = [[] for _ in texts]
+            for text, t, first, length in matches(words, counts, templates).tolist():
+                found[text].append({"label": templates[t].label, "phrase": templates[t].phrase, "start": first, "length": length})
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), pa.array(counts, pa.int64()), pa.array(found, pa.list_(shape))],
+                [*kept, "n_words", "licenses"],
+            )
 
     return run
 

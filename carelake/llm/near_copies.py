@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.staging import staged
-from carelake.llm.words import blocks, mix, shingle_sets
+from carelake.llm.words import mix, shingle_sets, text_blocks
 from carelake.operators.graph import components_of_edges
 
 #: Two documents at the least similarity share no band with a probability of about 4 in a million.
@@ -63,25 +63,23 @@ def similarity_sketches(values: np.ndarray, counts: np.ndarray, coordinates: int
 def _sketched(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-        for batch in batches:
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            for start, end in blocks(texts):
-                values, counts = shingle_sets(texts[start:end], width)
-                sketch = similarity_sketches(values, counts, BANDS * ROWS)
-                bands = (mix(sketch).reshape(-1, BANDS, ROWS) * weights).sum(axis=2, dtype=np.uint64)
-                bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-                ends = np.cumsum(counts)
-                sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(v))) for v in (values, mix(values ^ _EMPTY))]
-                offsets = np.arange(0, (end - start + 1) * BANDS, BANDS, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id")[start:end],
-                        pa.array(counts.astype(np.int64)),
-                        *(pa.array((s[ends] - s[ends - counts]).view(np.int64)) for s in sums),
-                        pa.ListArray.from_arrays(offsets, bands.ravel().view(np.int64)),
-                    ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
-                )
+        for batch, texts in text_blocks(batches):
+            values, counts = shingle_sets(texts, width)
+            sketch = similarity_sketches(values, counts, BANDS * ROWS)
+            bands = (mix(sketch).reshape(-1, BANDS, ROWS) * weights).sum(axis=2, dtype=np.uint64)
+            bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
+            ends = np.cumsum(counts)
+            sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(v))) for v in (values, mix(values ^ _EMPTY))]
+            offsets = np.arange(0, (len(texts) + 1) * BANDS, BANDS, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array(counts.astype(np.int64)),
+                    *(pa.array((s[ends] - s[ends - counts]).view(np.int64)) for s in sums),
+                    pa.ListArray.from_arrays(offsets, bands.ravel().view(np.int64)),
+                ],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+            )
 
     return run
 
@@ -131,21 +129,18 @@ def _compared(width: int, percent: int):
             found.clear()
             return pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
-        for batch in batches:
+        for batch, texts in text_blocks(batches):
             ids_type = batch.schema.field("doc_id").type
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             keys = list(zip(*(batch.column(c).to_pylist() for c in ("cluster", "left", "right"))))
             names = batch.column("doc_id").to_pylist()
-            for start, end in blocks(texts):
-                values, counts = shingle_sets(texts[start:end], width)
-                ends = np.cumsum(counts).tolist()
-                for i, stop, count in zip(range(start, end), ends, counts.tolist()):
-                    if keys[i] != key:
-                        close()
-                        key = keys[i]
-                    if count:
-                        ids.append(names[i])
-                        sets.append(values[stop - count : stop].copy())
+            values, counts = shingle_sets(texts, width)
+            for own, name, stop, count in zip(keys, names, np.cumsum(counts).tolist(), counts.tolist()):
+                if own != key:
+                    close()
+                    key = own
+                if count:
+                    ids.append(name)
+                    sets.append(values[stop - count : stop].copy())
             yield links()
         if key is not None:
             close()

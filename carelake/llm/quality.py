@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.learning import held_out
 from carelake.llm.staging import staged
-from carelake.llm.words import blocks, hashed_words
+from carelake.llm.words import hashed_words, text_blocks
 
 #: Bytes whose share of a text is one statistic each.
 SIGNS = (
@@ -65,14 +65,12 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``statistics`` of each whole ``text``; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            for start, end in blocks(texts):
-                values = statistics(texts[start:end])
-                offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[start:end], pa.ListArray.from_arrays(offsets, values.ravel())], ["doc_id", "statistics"]
-                )
+        for batch, texts in text_blocks(batches):
+            values = statistics(texts)
+            offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, values.ravel())], ["doc_id", "statistics"]
+            )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, statistics array<double>")

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.learning import labelled_sample
-from carelake.llm.words import PUNCTUATION_BREAKS, blocks, hashed_words, positions
+from carelake.llm.words import PUNCTUATION_BREAKS, blocks, hashed_words, positions, text_blocks
 
 #: Labelled documents to learn from, and signs (words and word beginnings) that the models weigh.
-SAMPLE, SIGNS = 6_000, 256
+SAMPLE, SIGNS = 4_000, 256
 BEGINNINGS = (4, 5)
 FOLDS = 3
 #: Penalty on squared weights.
@@ -144,13 +144,11 @@ def judge_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     docs = docs.drop("toxicity")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            for start, end in blocks(texts):
-                chances = chain.probabilities(texts[start:end]) * np.array([[bool(t)] for t in texts[start:end]])
-                offsets = np.arange(0, chances.size + 1, len(chain.categories), dtype=np.int32)
-                maps = pa.MapArray.from_arrays(offsets, pa.array(chain.categories * (end - start)), pa.array(chances.ravel()))
-                yield pa.RecordBatch.from_arrays([*(c[start:end] for c in batch.columns), maps], [*batch.schema.names, "toxicity"])
+        for batch, texts in text_blocks(batches):
+            chances = chain.probabilities(texts) * np.array([[bool(t)] for t in texts])
+            offsets = np.arange(0, chances.size + 1, len(chain.categories), dtype=np.int32)
+            maps = pa.MapArray.from_arrays(offsets, pa.array(chain.categories * len(texts)), pa.array(chances.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, maps], [*batch.schema.names, "toxicity"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(run, f"{fields}, toxicity map<string,double>")

@@ -7,9 +7,11 @@ a single longer text forms a block of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words end at ASCII white space.
 SPACE_BREAKS = bytes([32, *range(9, 14)])
@@ -30,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def blocks(texts: list[bytes], size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def blocks(texts: list[Sized], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts that hold about ``size`` bytes each."""
     start, held = 0, 0
     for i, text in enumerate(texts):
@@ -42,6 +44,15 @@ def blocks(texts: list[bytes], size: int = 1 << 21) -> Iterator[tuple[int, int]]
         yield start, len(texts)
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The batches cut into blocks of rows, each with its ``text`` column as bytes; null texts are empty."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+        for start, end in blocks(list(map(range, sizes))):
+            part = batch.slice(start, end - start)
+            yield part, [t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     """base ** 0 ... base ** (n - 1) modulo 2 ** 64."""
     known = _POWERS.get(base)
