@@ -34,7 +34,7 @@ from carelake.llm.words import blocks, text_blocks
 #: Words in the lexicon, and the longest one in bytes.
 LEXICON_WORDS, LEXICON_BYTES = 50_000, 64
 #: Distinct words that a task remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: White space to Python, but ordinary signs to the vocabulary's split rule.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -245,12 +245,17 @@ def publish_lexicon(docs: DataFrame, rules: str) -> str:
     return os.path.basename(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, keep: list[str]) -> DataFrame:
+def decoded_text(packed: bytes, names: dict[int, str]) -> str:
+    """The tokens that packed ids stand for, separated by spaces."""
+    return " ".join(map(names.__getitem__, memoryview(packed).cast("I")))
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, keep: list[str], decode: bool = False) -> DataFrame:
     """The columns ``keep`` of every row and ``token_ids``: the whole text's ids, 4 bytes each, lowest byte first.
 
     ``tokenizer`` is the path of the vocabulary file where the job starts.  Null
     and empty texts have no ids.  Names of special tokens inside a text become
-    those tokens.
+    those tokens.  With ``decode``, the column ``decoded`` holds what the ids decode to.
     """
     with open(tokenizer, encoding="utf-8") as file:
         rules = file.read()
@@ -259,11 +264,16 @@ def encode_texts(docs: DataFrame, tokenizer: str, keep: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = _encoder(rules, SparkFiles.get(name))
         for batch, texts in text_blocks(batches):
-            ids = pa.array([encoded.text(t.decode()) for t in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), ids], [*keep, "token_ids"])
+            ids = [encoded.text(t.decode()) for t in texts]
+            columns = [*(batch.column(c) for c in keep), pa.array(ids, pa.binary())]
+            if decode:
+                columns.append(pa.array([decoded_text(i, encoded.rules.names) for i in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
+    names = [*keep, "token_ids", *(["decoded"] if decode else [])]
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, f"{fields}, token_ids binary")
+    shape = f"{fields}, token_ids binary" + ", decoded string" * decode
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, shape)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -277,7 +287,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
             packed = batch.column("token_ids").to_pylist()
             for start, end in blocks([p or b"" for p in packed]):
                 texts = [
-                    p if p is None else " ".join(map(names.__getitem__, memoryview(p).cast("I"))) for p in packed[start:end]
+                    p if p is None else decoded_text(p, names) for p in packed[start:end]
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [*(c[start:end] for c in batch.columns), pa.array(texts, pa.string())], [*batch.schema.names, "decoded"]
@@ -293,8 +303,8 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     The vocabulary defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer, ["doc_id"])
-    return decode_ids(encoded, tokenizer).select(
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return encode_texts(docs, tokenizer, ["doc_id"], decode=True).select(
         "doc_id",
         F.floor(F.length("token_ids") / 4).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

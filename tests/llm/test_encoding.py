@@ -62,4 +62,6 @@ def test_round_trip_of_odd_rows(spark):
         text = texts[row.doc_id] or ""
         assert hashlib.sha256(row.token_ids).digest() == hashlib.sha256(expected(text)).digest()
         assert row.decoded == LIBRARY.decode(LIBRARY.encode(text, add_special_tokens=False).ids, skip_special_tokens=False)
+    both = encode_texts(docs, PATH, ["doc_id"], decode=True).collect()
+    assert {(r.doc_id, r.token_ids, r.decoded) for r in both} == {(r.doc_id, r.token_ids, r.decoded) for r in rows}
     assert encode_texts(docs.where("false"), PATH, ["doc_id"]).count() == 0
