@@ -293,9 +293,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in basic),
+        *(counted(kind).alias(f"n_{kind}") for kind in basic),
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
