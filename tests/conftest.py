@@ -1,29 +1,17 @@
-"""Shared fixtures: one local Spark session and SQL cross-checks in DuckDB."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 import time
-from datetime import date, datetime, timezone
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("patients", "patient_gender", "conditions", "medications", "symptoms", "encounters")
-
-
-def data_dir(name: str) -> str:
-    """A table folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,50 +33,3 @@ def spark():
 def scratch():
     """A fresh folder for files a test writes."""
     return tempfile.mkdtemp(prefix="carelake-test-")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalize(rows) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
-
-
-def sql_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    rel = con.execute(sql)
-    names = [d[0] for d in rel.description]
-    return names, rel.fetchall()
-
-
-def assert_same(df, sql: str, folder: str) -> None:
-    names, expected = sql_rows(sql, folder)
-    assert df.columns == names, (df.columns, names)
-    got = normalize([tuple(r) for r in df.collect()])
-    want = normalize(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

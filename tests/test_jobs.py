@@ -10,7 +10,7 @@ import pytest
 from carelake import jobs
 from carelake.plans import daily
 from carelake.sources import ParquetWarehouse, parquet_sources
-from conftest import data_dir
+from table_checks import data_dir
 
 
 def exact(sql: str, folder: str):

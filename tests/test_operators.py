@@ -24,6 +24,7 @@ from carelake.operators import (
     replace_from_lookup,
     share_of_total,
 )
+from carelake.operators.graph import components_of_edges
 
 
 def test_rename_ignores_absent_and_swaps(spark):
@@ -166,6 +167,12 @@ def test_connected_components_long_chain_and_hub(spark):
     assert got == brute_components(nodes, groups)
 
 
+def test_long_chain_in_unlucky_order_is_one_component(spark):
+    order = [0, *range(299, 0, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {(r.node, r.component) for r in components_of_edges(edges).collect()} == {(n, 0) for n in order}
+
+
 def test_connected_components_needs_no_pairs(spark):
     ndf = spark.createDataFrame([(f"x{i}",) for i in range(5)], "node string")
     gdf = spark.createDataFrame([], "node string, group string")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from carelake import jobs
-from conftest import data_dir
+from table_checks import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 

@@ -8,7 +8,7 @@ import pytest
 from carelake import jobs
 from carelake.plans import conform, daily
 from carelake.sources import ParquetWarehouse, load_tables, publish_tables
-from conftest import data_dir
+from table_checks import data_dir
 
 
 def same_multiset(a, b) -> bool:
