@@ -14,11 +14,11 @@ import os
 import re
 import sys
 import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -89,12 +89,16 @@ class Vocabulary:
         Characters that this Python does not know are left to the tokenizers
         library's own tables, so that both agree on which are letters.
         """
+        if text.isascii():
+            text = text.lower()
+            return [text] if text.isalpha() else self.words.findall(text)
         if _FAR_SIGNS.search(text) and _unknown_signs().search(text):
             normalizer, splitter = self.library
             return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
         text = unicodedata.normalize("NFC", text)
         # A capital sigma becomes the same small letter everywhere, also at the end of a word.
-        return self.words.findall(text.replace("Σ", "σ").lower())
+        text = text.replace("Σ", "σ").lower()
+        return [text] if text.isalpha() else self.words.findall(text)
 
     def pieces(self, text: str) -> Iterator[tuple[str, int | None]]:
         """The text cut at special tokens, each piece with its id if it is one."""
@@ -110,16 +114,15 @@ class Vocabulary:
         ids[-1] = self.last[word[-1]]
         rank, merged, none = self.merges.get, self.merged, len(self.merged)
         if len(ids) <= 64:
+            ids = [-1, *ids, -1]  # the borders pair with nothing
             ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
-            while ranks and (best := min(ranks)) < none:
+            while (best := min(ranks)) < none:
                 i = ranks.index(best)
-                ids[i : i + 2] = [merged[best]]
-                del ranks[i]
-                if i:
-                    ranks[i - 1] = rank((ids[i - 1], ids[i]), none)
-                if i < len(ranks):
-                    ranks[i] = rank((ids[i], ids[i + 1]), none)
-            return ids
+                ids[i] = joined = merged[best]
+                del ids[i + 1], ranks[i]
+                ranks[i - 1] = rank((ids[i - 1], joined), none)
+                ranks[i] = rank((joined, ids[i + 1]), none)
+            return ids[1:-1]
         before, after = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), -1]
         queue = [(found, i) for i, pair in enumerate(zip(ids, ids[1:])) if (found := rank(pair, none)) < none]
         heapq.heapify(queue)
@@ -166,14 +169,14 @@ class _Encoded(dict):
             data = word.encode()
             ids = self.lexicon.get(data) if self.lexicon else None
             if ids is None:
-                ids = np.array(self.rules.merge(data), "<u4").tobytes()
+                ids = array("I", self.rules.merge(data)).tobytes()
             self.words[word] = ids
         return ids
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii() and "<" not in chunk:
-            lowered = chunk.lower()
-            words = [lowered] if lowered.isalpha() else self.rules.words.findall(lowered)
+        special = self.rules.special_split
+        if special is None or not special.search(chunk):
+            words = self.rules.split(chunk)
             self[chunk] = ids = self._word(words[0]) if len(words) == 1 else b"".join(map(self._word, words))
             return ids
         self[chunk] = ids = b"".join(

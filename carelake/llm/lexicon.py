@@ -12,7 +12,7 @@ import mmap
 from array import array
 
 _HEADER = 5
-#: An odd number that scatters neighbouring keys over the hash table.
+#: An odd number that scatters the states over the hash table.
 _SPREAD = 40503
 
 
@@ -61,7 +61,7 @@ def packed_lexicon(entries: dict[bytes, list[int]]) -> bytes:
         passed = int(final)
         for byte, to in moves:
             wanted = (state << 8 | byte) + 1
-            cell = wanted * _SPREAD & size - 1
+            cell = state * _SPREAD + byte & size - 1
             while key[cell]:
                 cell = cell + 1 & size - 1
             key[cell], target[cell], output[cell] = wanted, to, passed
@@ -95,7 +95,7 @@ class Lexicon:
         state, rank = self.root, 0
         for byte in word:
             wanted = (state << 8 | byte) + 1
-            cell = wanted * _SPREAD & mask
+            cell = state * _SPREAD + byte & mask
             while (found := key[cell]) != wanted:
                 if not found:
                     return None
