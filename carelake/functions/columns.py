@@ -51,7 +51,13 @@ def to_bigint_code(c: ColumnOrName) -> Column:
 def double_to_bigint(c: ColumnOrName) -> Column:
     """Truncate a double toward zero to a bigint; NaN, infinities and values
     outside the 64-bit range give null."""
-    return _col(c).try_cast("bigint")
+    # 2^63 itself would become the largest bigint; NaN counts as larger than any number.
+    return F.when(_col(c) < F.lit(2.0**63), _col(c).try_cast("bigint"))
+
+
+def to_double(c: ColumnOrName) -> Column:
+    """Number text as a double; type suffixes (``12d``) and hexadecimal text give null."""
+    return F.when(~_col(c).rlike(r"(?i)[0-9.][df]\s*$|0x"), _col(c).try_cast("double"))
 
 
 def parse_utc_timestamp(c: ColumnOrName) -> Column:
@@ -92,11 +98,6 @@ def to_whole_number(c: ColumnOrName) -> Column:
     return F.when(t.rlike(INTEGER_TEXT_PATTERN), t.try_cast("bigint"))
 
 
-def to_double(c: ColumnOrName) -> Column:
-    """Number text as a double; unreadable text gives null."""
-    return _col(c).try_cast("double")
-
-
 def percentage(part: ColumnOrName, total: ColumnOrName) -> Column:
     """``part * 100 / total`` as a double, null when the total is zero."""
     return F.try_divide(_col(part) * F.lit(100), _col(total)).cast("double")

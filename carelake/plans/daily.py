@@ -106,20 +106,11 @@ def _stage(spark: SparkSession, raw: Mapping[str, DataFrame], staging: str, path
     return {n: spark.read.parquet(f"{staging}/{n}") for n in PUBLISH_ORDER[:5]}
 
 
-def symptom_groups_from_pivot(symptoms: DataFrame) -> DataFrame:
-    """Per report group, each tracked symptom's largest score over every
-    pathology column of the pivoted symptom table."""
-    scores = []
-    for suffix in TRACKED_SYMPTOMS.values():
-        cols = [F.col(c) for c in symptoms.columns if c.endswith(f"_{suffix}") and c not in SYMPTOM_KEY_NAMES]
-        if not cols:
-            score = F.lit(None).cast("bigint")
-        elif len(cols) == 1:
-            score = cols[0]
-        else:
-            score = F.greatest(*cols)
-        scores.append(score.alias(suffix))
-    return symptoms.select(*SYMPTOM_KEY_NAMES, *scores)
+def symptom_groups_from_rows(rows: DataFrame) -> DataFrame:
+    """Per report group, each tracked symptom's largest score over all
+    pathologies, whether or not the pivoted symptom table has a column for them."""
+    scores = [F.max(f"__{suffix}").alias(suffix) for suffix in TRACKED_SYMPTOMS.values()]
+    return rows.groupBy(*SYMPTOM_KEY_NAMES).agg(*scores)
 
 
 def run_daily_etl(
@@ -160,7 +151,7 @@ def run_daily_etl(
         outputs = dict(staged)
         outputs["wide_table"] = wide_table(
             staged["patients"], staged["conditions"], staged["medications"],
-            symptom_groups_from_pivot(staged["symptoms"]),
+            symptom_groups_from_rows(spark.read.parquet(f"{staging}/symptom_rows")),
         )
         order = [t for t in PUBLISH_ORDER if t in set(tables)]
         written = publish_tables(outputs, warehouse, schema, order)

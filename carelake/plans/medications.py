@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carelake.functions.columns import (
     lower_key,
     parse_utc_timestamp,
+    to_double,
     to_money,
     to_whole_number,
     utc_day,
@@ -284,7 +285,7 @@ def typed_medication_export(raw: DataFrame) -> DataFrame:
         to_money("PAYER_COVERAGE").alias("PAYER_COVERAGE"),
         to_whole_number("DISPENSES").alias("DISPENSES"),
         to_money("TOTALCOST").alias("TOTALCOST"),
-        F.col("REASONCODE").try_cast("double").alias("REASONCODE"),
+        to_double("REASONCODE").alias("REASONCODE"),
         "REASONDESCRIPTION",
     )
 

@@ -21,6 +21,7 @@ from carelake.functions import (
     to_whole_number,
     utc_day,
 )
+from carelake.functions.columns import double_to_bigint, to_double
 from carelake.functions.symptoms import item_name, item_value
 
 
@@ -40,6 +41,17 @@ def test_bigint_codes_truncate_and_reject(spark):
     assert got == [12, 12, -12, 3000000000, 10939881000119105, None, None, None, 1000, None]
 
 
+def test_doubles_outside_the_bigint_range_give_null(spark):
+    values = [2.0**63, -(2.0**63), -(2.0**64), float("nan"), 12.7, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [r[0] for r in df.select(double_to_bigint("v")).collect()] == [None, -(2**63), None, None, 12, None]
+
+
+def test_number_text_has_no_type_suffix(spark):
+    values = ["12", "1.5e3", "12d", "1.F", "0x1p3", "", None]
+    assert [r[0] for r in one_column(spark, values).select(to_double("v")).collect()] == [12.0, 1500.0] + [None] * 5
+
+
 def test_timestamps_accept_two_forms(spark):
     values = ["2020-01-02T03:04:05Z", "2020-01-02", "bad", "01/02/2020 03:04", "2021-02-30", "2020-01-02T24:00:00Z", None]
     df = one_column(spark, values).select(parse_utc_timestamp("v").alias("t"), utc_day("v").alias("d"))

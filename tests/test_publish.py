@@ -8,6 +8,7 @@ import pytest
 from carelake import jobs
 from carelake.plans import conform, daily
 from carelake.sources import ParquetWarehouse, load_tables, publish_tables
+from carelake.sources.warehouse import dealt_to_connections
 from table_checks import data_dir
 
 
@@ -28,6 +29,29 @@ def test_published_tables_read_back_exactly(spark, scratch):
         assert same_multiset(back, df)
 
 
+def test_columns_of_later_appends_are_read_back(spark, scratch):
+    wh = ParquetWarehouse(f"{scratch}/wh")
+    wh.append(spark.createDataFrame([(1, 2)], "id int, lupus_rash int"), "s.t")
+    wh.append(spark.createDataFrame([(2, 3)], "id int, asthma_rash int"), "s.t")
+    rows = wh.read(spark, "s.t").select("id", "lupus_rash", "asthma_rash").collect()
+    assert sorted(map(tuple, rows)) == [(1, 2, None), (2, None, 3)]
+
+
+def test_scores_do_not_depend_on_the_pivoted_pathologies(spark):
+    rows = conform.symptom_score_rows(load_tables(spark, data_dir("sf0.001"))["symptoms"])
+    groups = daily.symptom_groups_from_rows(rows)
+    every = conform.pivot_symptom_rows(rows)
+    rashes = [c for c in every.columns if c.endswith("_rash")]
+    scored = every.where(" OR ".join(f"`{c}` IS NOT NULL" for c in rashes)).count()
+    assert groups.where("rash IS NOT NULL").count() == scored > 0
+
+
+def test_connections_do_not_limit_the_steps_before(spark):
+    plan = dealt_to_connections(spark.range(0, 100, 1, 7), 3)
+    assert plan.rdd.getNumPartitions() == 3
+    assert "RoundRobinPartitioning(3)" in plan._jdf.queryExecution().toString()
+
+
 def test_append_twice_gives_every_row_twice(spark):
     folder = data_dir("odd")
     back = jobs.append_table_to_database(spark, folder)
