@@ -120,7 +120,7 @@ def _serial_to_date(serial: float, date1904: bool) -> date:
 def iter_sheet_rows(data: bytes, sheet: str) -> Iterator[list]:
     """Yield the rows of one sheet as lists of Python values.
 
-    Strings stay strings, numbers are floats, booleans bools, date-styled
+    Strings stay strings, numbers are ints or floats, booleans bools, date-styled
     numbers ``datetime.date``; a skipped cell is None.  The first yielded row
     is the header.
     """
@@ -152,7 +152,8 @@ def iter_sheet_rows(data: bytes, sheet: str) -> Iterator[list]:
                     elif kind == "d":
                         value = date.fromisoformat(v.text[:10])
                     else:
-                        num = float(v.text)
+                        # Long codes stay exact as whole numbers.
+                        num = int(v.text) if v.text.lstrip("-").isdecimal() else float(v.text)
                         if int(c.get("s", "0")) in date_styles:
                             value = _serial_to_date(num, date1904)
                         else:
@@ -176,7 +177,7 @@ def _convert(value, dtype: T.DataType):
     if isinstance(dtype, T.DateType):
         if isinstance(value, date):
             return value
-        if isinstance(value, float):
+        if isinstance(value, (int, float)) and not isinstance(value, bool):
             return _serial_to_date(value, False)
         try:
             return date.fromisoformat(str(value)[:10])
@@ -185,7 +186,7 @@ def _convert(value, dtype: T.DataType):
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         if isinstance(value, bool):
             return int(value)
-        if isinstance(value, float):
+        if isinstance(value, (int, float)):
             return int(value) if value == value and abs(value) < 2**63 else None
         try:
             return int(str(value).strip())

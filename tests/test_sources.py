@@ -181,3 +181,13 @@ def test_workbook_cell_kinds(spark, scratch):
     assert [tuple(r) for r in typed] == [(date(1904, 1, 1), True, " spaced ")]
     text = read_workbooks(spark, f"{scratch}/k").collect()
     assert [tuple(r) for r in text] == [("1904-01-01", "TRUE", " spaced ")]
+
+
+def test_long_whole_numbers_in_workbooks_stay_exact(spark, scratch):
+    # Made-up codes for the test: one above 2^53, one above the largest bigint.
+    cells = "".join(f'<row r="{r}"><c r="A{r}"><v>{v}</v></c></row>' for r, v in ((2, 2**53 + 1), (3, 2**64), (4, "1.5")))
+    os.makedirs(f"{scratch}/n")
+    with open(f"{scratch}/n/one.xlsx", "wb") as fh:
+        fh.write(workbook(f'<row r="1"><c r="A1" t="s"><v>0</v></c></row>{cells}', ["CODE"]))
+    codes = read_workbooks(spark, f"{scratch}/n", schema="CODE long").collect()
+    assert [r[0] for r in codes] == [2**53 + 1, None, 1]
