@@ -18,6 +18,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,14 +30,31 @@ from carelake.llm.staging import staged
 from carelake.llm.words import mix, shingle_sets, text_blocks
 from carelake.operators.graph import components_of_edges
 
-#: Two documents at the least similarity share no band with a probability of about 4 in a million.
-BANDS, ROWS = 32, 7
+#: How likely two documents at the least similarity may share no band, and the coordinates a sketch may have for that.
+MISSED, COORDINATES = 5e-6, 256
 #: Shingles that one side of a comparison task holds; each text counts as TEXT_WEIGHT more.
 BLOCK_SHINGLES, TEXT_WEIGHT = 1_000_000, 250
 
 _EMPTY = np.uint64(2**64 - 1)
 
 
+def bands_and_rows(percent: int) -> tuple[int, int]:
+    """Number of bands and coordinates per band for a least similarity of ``percent``.
+
+    Longer bands bring fewer unlike texts together but need more bands; the
+    longest that fit the sketch are taken.
+    """
+    share = min(percent, 99) / 100
+
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(MISSED) / math.log1p(-(share**rows)))
+
+    rows = 1
+    while bands(rows + 1) * (rows + 1) <= COORDINATES:
+        rows += 1
+    return bands(rows), rows
+
+
 def similarity_sketches(values: np.ndarray, counts: np.ndarray, coordinates: int) -> np.ndarray:
     """One row of ``coordinates`` hashes per set; ``values`` holds the sets one after the other.
 
@@ -60,17 +78,19 @@ def similarity_sketches(values: np.ndarray, counts: np.ndarray, coordinates: int
     return sketch.reshape(len(counts), coordinates)
 
 
-def _sketched(width: int):
+def _sketched(width: int, percent: int):
+    n_bands, n_rows = bands_and_rows(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+        weights = mix(np.arange(1, n_rows + 1, dtype=np.uint64)) | np.uint64(1)
         for batch, texts in text_blocks(batches):
             values, counts = shingle_sets(texts, width)
-            sketch = similarity_sketches(values, counts, BANDS * ROWS)
-            bands = (mix(sketch).reshape(-1, BANDS, ROWS) * weights).sum(axis=2, dtype=np.uint64)
-            bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
+            sketch = similarity_sketches(values, counts, n_bands * n_rows)
+            bands = (mix(sketch).reshape(-1, n_bands, n_rows) * weights).sum(axis=2, dtype=np.uint64)
+            bands = mix(bands + np.arange(n_bands, dtype=np.uint64))
             ends = np.cumsum(counts)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(v))) for v in (values, mix(values ^ _EMPTY))]
-            offsets = np.arange(0, (len(texts) + 1) * BANDS, BANDS, dtype=np.int32)
+            offsets = np.arange(0, (len(texts) + 1) * n_bands, n_bands, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -163,7 +183,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 85) -> Data
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = staged(
         docs.mapInArrow(
-            _sketched(width), f"doc_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>"
+            _sketched(width, percent), f"doc_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>"
         )
     )
     known = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

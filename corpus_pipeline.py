@@ -18,6 +18,9 @@ from carelake.llm.secrets import mask_secrets
 from carelake.llm.staging import staged
 from carelake.llm.toxicity import judge_toxicity, learn_toxicity
 
+#: Documents that share this percentage of their word shingles are near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain does not reject."""
@@ -27,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, and all rows without an id."""
-    kept = near_copy_groups(docs).where("kept AND doc_id IS NOT NULL").select("doc_id")
+    kept = near_copy_groups(docs, percent=NEAR_COPY_PERCENT).where("kept AND doc_id IS NOT NULL").select("doc_id")
     named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
 

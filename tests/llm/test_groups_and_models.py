@@ -8,10 +8,11 @@ import numpy as np
 
 from carelake.llm.decontamination import find_leaks
 from carelake.llm.languages import identify_languages, learn_languages
-from carelake.llm.near_copies import near_copy_groups
+from carelake.llm.near_copies import bands_and_rows, near_copy_groups
 from carelake.llm.near_vectors import near_vector_groups
 from carelake.llm.quality import rate_documents
 from carelake.llm.toxicity import judge_toxicity, learn_toxicity
+from corpus_pipeline import drop_near_copies
 
 DOCS = "doc_id long, text string, lang string, clash string"
 
@@ -46,6 +47,20 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_copy_groups(docs.where("false")).count() == 0
 
 
+def test_bands_find_pairs_at_any_least_similarity():
+    for percent in (50, 70, 80, 85, 95, 100):
+        bands, rows = bands_and_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 5e-6
+    assert bands_and_rows(85) == (32, 7)
+
+
+def test_training_text_keeps_one_of_documents_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = {1: words, 2: [*words[:93], *(f"v{i}" for i in range(11))], 3: [*words[:80], *(f"u{i}" for i in range(24))]}
+    docs = spark.createDataFrame([(i, " ".join(t), None, None) for i, t in texts.items()], DOCS)
+    assert sorted(r.doc_id for r in drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_near_vectors_equal_all_pairs(spark):
     random_ = np.random.default_rng(1)
     centres = random_.normal(size=(8, 16))
