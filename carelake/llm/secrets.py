@@ -1,10 +1,13 @@
 """Secret scan: every rule in one automaton, one pass over each text's bytes.
 
 A rule is a regular expression for the *head* of a secret and a byte class for
-its *tail*.  All heads compile together: syntax to a nondeterministic automaton,
-subset construction, then merging of equal states, giving one transition array.
-A state tells which heads end there.  The head's start is read back with the
+its *tail*, or an expression for its *body* where that has a form of its own.  All
+heads compile together: syntax to a nondeterministic automaton, subset
+construction, then merging of equal states, giving one transition array.  A
+state tells which heads end there.  The head's start is read back with the
 rule's mirrored automaton, and the tail runs on as far as its class allows.
+A private key's body runs on to its END line, or over its base64 lines where
+that line is missing.
 
 Matches of one rule never overlap: the leftmost wins and takes its whole tail,
 even where it is then dropped as too short.
@@ -25,15 +28,27 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """``head``: literals, classes, groups, ``|``, ``?``, ``*``, ``+`` and ``{n}``; ``tail``: a byte class or empty."""
+    """``head``: literals, classes, groups, ``|``, ``?``, ``*``, ``+`` and ``{n}``; ``tail``: a byte class or empty.
+
+    ``body``: any regular expression that may match nothing, for what follows a head without tail.
+    """
 
     kind: str
     head: str
     tail: str = ""
     least_tail: int = 0
     ignore_case: bool = False
+    body: str = ""
 
 
+#: What stands between a key's lines: line ends, also escaped ones, and marks of quotes, strings, comments and changes.
+_GAP = r"""(?:\\[rn]|(?!-----)[\s"'\\+,>#*/|-])+"""
+#: Up to the END line if no other such line comes before it; else headers, long base64 lines and the rest of one behind them.
+KEY_BODY = (
+    r"(?:[^-]*(?:-(?!----)[^-]*)*-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\n\\]{{0,80}}){{0,2}}(?:{_GAP}[A-Za-z0-9+/]{{16,}}=*)+(?:{_GAP}[A-Za-z0-9+/]+=*)?"
+    r"|)"
+)
 RULES = (
     Rule(
         "assign",
@@ -44,7 +59,7 @@ RULES = (
     ),
     Rule("access", "AKIA[A-Z0-9]", "[A-Z0-9]", 15),
     Rule("hex", "[0-9a-f]{24}", "[0-9a-f]"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", body=KEY_BODY),
     Rule("code_host", "gh[oprsu]_[A-Za-z0-9]", "[A-Za-z0-9]", 35),
     Rule("chat", "xox[abprs]-[A-Za-z0-9]", "[A-Za-z0-9-]", 9),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]", "[A-Za-z0-9_-]", 9),
@@ -184,7 +199,7 @@ class Scanner:
         self.table, self.marks = compiled(rules)
         self.first_marked = 256 * next(i for i, m in enumerate(self.marks) if m)
         self.mirrors = [compiled((rule,), mirrored=True) for rule in rules]
-        self.tails = [re.compile(f"{r.tail}*".encode() if r.tail else b"") for r in rules]
+        self.tails = [re.compile((f"{r.tail}*" if r.tail else r.body).encode()) for r in rules]
 
     def _start(self, number: int, data: bytes, end: int, floor: int) -> int | None:
         """The leftmost start, not before ``floor``, of a head that ends at ``end``."""
