@@ -42,10 +42,12 @@ PHRASES = (
 )
 NOTICES = (
     Template("mit", "<<optional>> this <<any 3>> is <<end>> <<optional>> released <<end>> <<optional>> licensed <<end>> <<optional>> available <<end>> under the <<optional>> terms of the <<end>> mit license"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this <<any 6>> to deal in the <<any 3>> without restriction"),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
     Template("apache-2.0", "licensed under the apache license <<optional>> version <<end>> 2 0 <<optional>> the license <<end>>"),
     Template("gpl-3.0", "licensed under the <<optional>> terms of the <<end>> gnu general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 3 <<optional>> of the license <<end>> <<optional>> or at your option any later version <<end>>"),
     Template("gpl-2.0", "licensed under the <<optional>> terms of the <<end>> gnu general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 2 <<optional>> of the license <<end>> <<optional>> or at your option any later version <<end>>"),
+    Template("gpl-3.0", "redistribute it and or modify it under the terms of the gnu general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 3 <<optional>> of the license <<end>> <<optional>> or at your option any later version <<end>>"),
+    Template("gpl-2.0", "redistribute it and or modify it under the terms of the gnu general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 2 <<optional>> of the license <<end>> <<optional>> or at your option any later version <<end>>"),
     Template("cc-by-nc-4.0", "licensed under <<optional>> a creative commons <<end>> <<optional>> the <<end>> cc by nc 4 0 <<optional>> license <<end>>"),
     Template("cc-by-nc-4.0", "licensed under <<optional>> a <<end>> <<optional>> the <<end>> creative commons attribution noncommercial 4 0 international license"),
     Template("cc-by-4.0", "licensed under <<optional>> a <<end>> <<optional>> the <<end>> cc by 4 0 <<optional>> license <<end>>"),

@@ -7,7 +7,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carelake.llm.licenses import PHRASES, Template, find_licenses, matches
+from carelake.llm.licenses import NOTICES, PHRASES, Template, find_licenses, matches
 from carelake.llm.words import PUNCTUATION_BREAKS, hashed_words
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -29,6 +29,57 @@ def test_markup_matches_expressions(texts):
     assert {tuple(row) for row in matches(words, counts, MARKED).tolist()} == expected
 
 
+#: The licenses' own wording, in the order of the notices that must find it.
+WORDINGS = [
+    ("mit", "This project is released under the terms of the MIT License."),
+    (
+        "mit",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal
+        in the Software without restriction, including without limitation the rights
+        to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    ),
+    (
+        "apache-2.0",
+        """# Licensed under the Apache License, Version 2.0 (the "License");
+        # you may not use this file except in compliance with the License.""",
+    ),
+    ("gpl-3.0", "Licensed under the GNU General Public License, version 3."),
+    ("gpl-2.0", "Licensed under the terms of the GNU General Public License version 2 or, at your option, any later version."),
+    (
+        "gpl-3.0",
+        """This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU General Public License as published by
+        the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+    ),
+    (
+        "gpl-2.0",
+        """ * This program is free software; you can redistribute it and/or modify
+         * it under the terms of the GNU General Public License as published by
+         * the Free Software Foundation; either version 2 of the License, or
+         * (at your option) any later version.""",
+    ),
+    ("cc-by-nc-4.0", "This work is licensed under CC BY-NC 4.0."),
+    ("cc-by-nc-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("cc-by-4.0", "This work is licensed under CC BY 4.0."),
+    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    (
+        "bsd",
+        """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:""",
+    ),
+    ("copyright", "Copyright (c) 2020, The Authors. All rights reserved."),
+]
+
+
+def test_notices_find_the_licenses_own_wording():
+    assert [label for label, _ in WORDINGS] == [n.label for n in NOTICES]
+    words, counts = hashed_words([text.encode() for _, text in WORDINGS], PUNCTUATION_BREAKS)
+    found = {(text, notice) for text, notice, _, _ in matches(words, counts, NOTICES).tolist()}
+    assert found == {(i, i) for i in range(len(WORDINGS))}
+
+
 def test_phrases_in_odd_texts(spark):
     texts = [
         None,
