@@ -35,7 +35,10 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ByteNetwork:
-    """``filters[w]`` has shape (width, 256, FILTERS); ``weights`` maps all responses and a constant to languages."""
+    """``filters[w]`` has shape (width, 256, FILTERS); ``weights`` maps all responses and a constant to languages.
+
+    A network without languages has learned nothing.
+    """
 
     languages: list[str]
     filters: list[np.ndarray]
@@ -128,14 +131,15 @@ def train(texts: list[bytes], languages: list[str], passes: int = 6, rate: float
 
 def _predicted(network: ByteNetwork, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages = network.languages or ["und"]
         for batch, texts in text_blocks(batches):
             rows, owner = windows(texts)
-            total = np.zeros((len(texts), len(network.languages)))
-            if len(rows):
+            total = np.zeros((len(texts), len(languages)))
+            if len(rows) and network.languages:
                 np.add.at(total, owner, network.probabilities(rows) * (rows != 0).sum(axis=1, keepdims=True))
             share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
             lettered = [any(map(str.isalpha, t.decode())) for t in texts]
-            names = [network.languages[i] if ok else "und" for i, ok in zip(share.argmax(axis=1).tolist(), lettered)]
+            names = [languages[i] if ok else "und" for i, ok in zip(share.argmax(axis=1).tolist(), lettered)]
             scores = np.where(lettered, np.clip(share.max(axis=1), 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(names), pa.array(scores)], [*kept, "lang_pred", "score"]
@@ -147,7 +151,8 @@ def _predicted(network: ByteNetwork, kept: list[str]):
 def identify_languages(docs: DataFrame, network: ByteNetwork, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every row, the language of its whole ``text``, and the network's share for it.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0, and so are
+    all texts if the network has learned no language.
     """
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     columns = list(dict.fromkeys([*keep, "text"]))
@@ -155,11 +160,11 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, keep: list[str]) -
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> ByteNetwork:
-    """Train on at most ``sample`` documents with a known ``lang`` that are not held out."""
+    """Train on at most ``sample`` documents with a known ``lang`` that are not held out; without any, it knows no language."""
     known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "lang")
     picked = [(row.lang, text.encode()) for row, text in labelled_sample(docs, known, sample) if text]
     if not picked:
-        raise ValueError("no document with a text and a language to learn from")
+        return ByteNetwork([], [], np.zeros((0, 0), np.float32))
     return train([text for _, text in picked], [lang for lang, _ in picked])
 
 

@@ -115,13 +115,16 @@ def _vectors(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def fit_quality(rows: DataFrame) -> QualityModel:
-    """Fit on all rows of ``statistics``, ``quality`` (0 or 1) and ``half`` (0 or 1, for calibration)."""
+    """Fit on all rows of ``statistics``, ``quality`` (0 or 1) and ``half`` (0 or 1, for calibration).
+
+    Without rows, the model gives every document the score 0.5.
+    """
     places = range(N_STATISTICS)
     moments = rows.agg(
         F.count("*"), *(f(F.col("statistics")[i]) for f in (F.avg, F.stddev_pop) for i in places)
     ).first()
     if not moments[0]:
-        raise ValueError("no labelled document to learn from")
+        return QualityModel(np.zeros(N_STATISTICS), np.ones(N_STATISTICS), np.zeros(COSINES), np.zeros(1), np.full(1, 0.5))
     spread = np.array(moments[1 + N_STATISTICS :], float)
     blank = QualityModel(
         np.array(moments[1 : 1 + N_STATISTICS], float), np.where(spread > 1e-9, spread, 1), np.zeros(COSINES), np.zeros(0), np.zeros(0)

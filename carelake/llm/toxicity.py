@@ -70,7 +70,10 @@ def _chance(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Chain:
-    """``weights[i]`` covers the signs, the probabilities of categories before ``i``, and a constant."""
+    """``weights[i]`` covers the signs, the probabilities of categories before ``i``, and a constant.
+
+    A chain without weights has learned nothing and gives 0 throughout.
+    """
 
     categories: list[str]
     signs: np.ndarray
@@ -78,6 +81,8 @@ class Chain:
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """One row per text, one column per category."""
+        if not self.weights:
+            return np.zeros((len(texts), len(self.categories)))
         inputs = _present(texts, self.signs)
         earlier = np.zeros((len(texts), 0))
         for weights in self.weights:
@@ -124,11 +129,14 @@ def train_chain(texts: list[bytes], categories: dict[str, np.ndarray]) -> Chain:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
-    """Learn from at most ``sample`` documents that ``labels`` marks with ``toxic`` 0 or 1; ``docs`` names their ``lang``."""
+    """Learn from at most ``sample`` documents that ``labels`` marks with ``toxic`` 0 or 1; ``docs`` names their ``lang``.
+
+    Where there are none, no text counts as toxic: all get probability 0.
+    """
     marked = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").join(docs.select("doc_id", "lang"), "doc_id")
     picked = labelled_sample(docs, marked, sample)
     if not picked:
-        raise ValueError("no labelled document to learn from")
+        return Chain(["toxic"], np.zeros(0, np.uint64), [])
     toxic = np.array([row.toxic for row, _ in picked], float)
     spoken = np.array([row.lang or "" for row, _ in picked])
     names = [x for x in np.unique(spoken).tolist() if x and toxic[spoken == x].any()]

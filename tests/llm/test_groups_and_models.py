@@ -124,3 +124,15 @@ def test_leaks_verbatim_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(3, 0), (4, 1), (5, 2)}
     assert find_leaks(docs, benchmark.where("false")).count() == 0
     assert find_leaks(docs.where("false"), benchmark).count() == 0
+
+
+def test_models_with_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None, None), (2, None, None, None)], DOCS)
+    marks = spark.createDataFrame([(1, 1, 1)], "doc_id long, quality int, toxic int")
+    for texts, labels in ((docs, marks.where("false")), (docs.where("false"), marks), (docs.where("false"), marks.where("false"))):
+        ids = [r.doc_id for r in texts.collect()]
+        judged = judge_toxicity(texts, learn_toxicity(texts, labels)).collect()
+        assert [(r.doc_id, r.toxicity) for r in judged] == [(i, {"toxic": 0.0}) for i in ids]
+        found = identify_languages(texts, learn_languages(texts), ["doc_id"]).collect()
+        assert [tuple(r) for r in found] == [(i, "und", 0.0) for i in ids]
+        assert sorted((r.doc_id, r.score) for r in rate_documents(texts, labels).collect()) == [(i, 0.5) for i in ids]
