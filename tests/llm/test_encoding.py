@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from carelake.llm.encoding import Vocabulary, _Encoded, decode_ids, encode_texts
 from carelake.llm.lexicon import Lexicon, packed_lexicon
+from corpus_pipeline import encode
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(PATH)
@@ -65,3 +66,11 @@ def test_round_trip_of_odd_rows(spark):
     both = encode_texts(docs, PATH, ["doc_id"], decode=True).collect()
     assert {(r.doc_id, r.token_ids, r.decoded) for r in both} == {(r.doc_id, r.token_ids, r.decoded) for r in rows}
     assert encode_texts(docs.where("false"), PATH, ["doc_id"]).count() == 0
+
+
+def test_training_text_is_encoded_and_decoded(spark):
+    docs = spark.createDataFrame([(1, "Don't stop, über!", "en", "a"), (2, None, None, None)], "doc_id long, text string, lang string, source string")
+    for row, text in zip(encode(spark, docs, "").orderBy("doc_id").collect(), ("Don't stop, über!", "")):
+        tokens = LIBRARY.encode(text, add_special_tokens=False).tokens
+        assert row.token_ids == expected(text)
+        assert row.decoded_sha256 == hashlib.sha256(" ".join(tokens).encode()).hexdigest()
