@@ -12,7 +12,7 @@ from carelake.llm.near_copies import bands_and_rows, near_copy_groups
 from carelake.llm.near_vectors import near_vector_groups
 from carelake.llm.quality import rate_documents
 from carelake.llm.toxicity import judge_toxicity, learn_toxicity
-from corpus_pipeline import drop_near_copies
+from corpus_pipeline import drop_leaks, drop_near_copies
 
 DOCS = "doc_id long, text string, lang string, clash string"
 
@@ -126,6 +126,18 @@ def test_leaks_verbatim_and_reworded(spark):
     assert find_leaks(docs.where("false"), benchmark).count() == 0
 
 
+def test_training_stages_treat_each_row_by_itself(spark, scratch):
+    words = [f"w{i}" for i in range(400)]
+    item, other, third = (" ".join(words[i : i + 60]) for i in (0, 100, 200))
+    rows = [(None, other), (None, other), (5, item), (5, third), (6, f"{other} more"), (None, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in drop_near_copies(spark, docs, scratch).collect()]
+    assert sorted(kept, key=str) == sorted([*rows[2:]], key=str)
+    spark.createDataFrame([(1, item), (2, other)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = [(r.doc_id, r.text) for r in drop_leaks(spark, docs, scratch).collect()]
+    assert sorted(clean, key=str) == sorted([rows[3], *rows[5:]], key=str)
+
+
 def test_models_with_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None, None), (2, None, None, None)], DOCS)
     marks = spark.createDataFrame([(1, 1, 1)], "doc_id long, quality int, toxic int")
