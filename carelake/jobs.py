@@ -12,18 +12,35 @@ instants read the same everywhere.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.quality import store_check_results as store_results
-from carelake.plans import checks, conform, daily, medications, patients, profiling, symptoms, visits, wide
+from carelake.plans import (
+    care,
+    checks,
+    conditions,
+    conform,
+    daily,
+    medications,
+    patients,
+    profiling,
+    release,
+    symptoms,
+    treatment,
+    visits,
+    wide,
+)
 from carelake.sources.files import SOURCE_NAMES, load_tables, parquet_sources
 from carelake.sources.warehouse import ParquetWarehouse, publish_tables
 
 # Run time used by the stored-check-results job.
 CHECK_RUN_TIME = datetime(2026, 12, 31, 23, 0, 0, tzinfo=timezone.utc)
 
+# Date up to which ongoing condition episodes are counted.
+RUN_DATE = date(2026, 12, 31)
+
 # Tables appended before the stop in the rerun job.
 STOPPED_AFTER = 3
 
@@ -250,6 +267,18 @@ def unparsed_medication_dates(spark: SparkSession, folder: str) -> DataFrame:
     return medications.unparsed_medication_dates(_medications(spark, folder))
 
 
+def medication_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Interrupted treatment: per patient and drug, the gaps between dispensings."""
+    _utc(spark)
+    return treatment.medication_gaps(_medications(spark, folder))
+
+
+def concurrent_medications(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient, the most different drugs taken at once, and since when."""
+    _utc(spark)
+    return treatment.concurrent_medications(_medications(spark, folder))
+
+
 # ---- profiles ---------------------------------------------------------------
 
 def raw_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,6 +414,18 @@ def daily_etl_rerun(spark: SparkSession, folder: str, stopped_after: int = STOPP
     return daily.warehouse_row_counts(spark, wh)
 
 
+def deidentified_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The five conformed tables released for research under pseudonyms; returns the released patients.
+
+    The secret behind the pseudonyms is the session setting ``spark.carelake.release.secret``;
+    without it, each release has a new one, and releases cannot be linked.
+    """
+    _utc(spark)
+    target = daily.shared_folder(spark, "release")
+    secret = spark.conf.get(release.SECRET_SETTING, None)
+    release.write_release(daily.conform_all(load_tables(spark, folder)), target, secret)
+    return spark.read.parquet(f"{target}/patients")
+
 
 # ---- visits -----------------------------------------------------------------
 
@@ -410,6 +451,31 @@ def medication_cost_by_visit_class(spark: SparkSession, folder: str) -> DataFram
     return visits.medication_cost_by_visit_class(t["medications"], t["encounters"])
 
 
+def readmission_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of visits after which the patient returns within 30 days, per facility and visit class."""
+    _utc(spark)
+    return visits.readmission_rates(_t(spark, folder, "encounters")["encounters"])
+
+
+# ---- conditions and care ----------------------------------------------------
+
+def comorbidity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditions that occur in the same patients, and how far beyond chance."""
+    return conditions.comorbidity_pairs(_t(spark, folder, "conditions")["conditions"])
+
+
+def condition_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and upper quantiles of episode length per condition, from merged summaries."""
+    return conditions.condition_duration_quantiles(_t(spark, folder, "conditions")["conditions"], RUN_DATE)
+
+
+def patient_care_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per patient with visits, conditions, medications, pathologies and costs."""
+    _utc(spark)
+    t = _t(spark, folder, "patients", "encounters", "conditions", "medications", "symptoms")
+    return care.patient_care_summary(*t.values())
+
+
 # ---- the same results stated in SQL over the raw tables -----------------------
 
 def _conformed_counts_sql() -> str:

@@ -156,6 +156,14 @@ def _project(df: DataFrame, mapping: dict[str, str], overrides: dict[str, Column
     )
 
 
+def _patient_overrides() -> dict[str, Column]:
+    return {
+        "PATIENT_ID": lower_key("PATIENT_ID"),
+        "FIPS": to_bigint_code("FIPS"),
+        **{c: strip_digits(c) for c in NAME_COLUMNS},
+    }
+
+
 def conform_patients(patients: DataFrame, gender: DataFrame, normalize_keys: bool = True) -> DataFrame:
     """Clean and rename patient records, taking each person's sex from the lookup.
 
@@ -174,13 +182,13 @@ def conform_patients(patients: DataFrame, gender: DataFrame, normalize_keys: boo
     left = patients.withColumn("__lookup_key", key("PATIENT_ID"))
     right = weighted_lookup(gender, key("Id"), F.col("GENDER"))
     joined = expand_copies(left.join(right, "__lookup_key", "left"))
-    overrides = {
-        "PATIENT_ID": lower_key("PATIENT_ID"),
-        "GENDER": F.col("__lookup_value"),
-        "FIPS": to_bigint_code("FIPS"),
-        **{c: strip_digits(c) for c in NAME_COLUMNS},
-    }
-    return _project(joined, PATIENT_COLUMNS, overrides)
+    return _project(joined, PATIENT_COLUMNS, {"GENDER": F.col("__lookup_value"), **_patient_overrides()})
+
+
+def conform_patient_records(patients: DataFrame) -> DataFrame:
+    """Clean and rename patient records as :func:`conform_patients` does, without a sex and so without the lookup."""
+    mapping = {raw: new for raw, new in PATIENT_COLUMNS.items() if raw != "GENDER"}
+    return _project(patients, mapping, _patient_overrides())
 
 
 def conform_conditions(conditions: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Visits and condition episodes: cost per payer, visit mix per facility,
-dispensing cost per visit class and episode lengths.
+dispensing cost per visit class, episode lengths and return visits.
 
-Both analyses first drop exactly repeated rows (re-sent records), then reduce
+The analyses first drop exactly repeated rows (re-sent records), then reduce
 with grouped aggregates that combine map-side, so a payer carrying a third of
 all visits is summed inside each task before the shuffle.  Calendar years are
 taken in the session time zone; the jobs run them in UTC.
@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import percentage
+from carelake.operators.intervals import next_start
+from carelake.plans.conform import CONFORMED_ENCOUNTERS_SQL, conform_encounters
+
+#: Days within which a return counts against the visit before.
+RETURN_DAYS = 30
 
 
 def encounter_cost_by_payer(encounters: DataFrame) -> DataFrame:
@@ -118,6 +123,42 @@ def medication_cost_by_visit_class(medications: DataFrame, encounters: DataFrame
     )
 
 
+def discharges(encounters: DataFrame, within_days: int = RETURN_DAYS) -> DataFrame:
+    """Conformed visits that ended, and ``next_start``: when the patient's next visit of the same class starts.
+
+    A visit ended if its end is neither null nor before its start.  The next visit
+    may be at any facility; it counts if it starts after the end and at most
+    ``within_days`` days of 24 hours later.  Equal rows count once.
+    """
+    visits = conform_encounters(encounters).dropDuplicates()
+    needed = visits.select(
+        "encounter_id", "patient_id", "facility_id", "encounter_type", "encounter_start_date", "encounter_end_date"
+    )
+    return next_start(
+        needed, ["patient_id", "encounter_type"], "encounter_start_date", "encounter_end_date", within_days
+    )
+
+
+def readmission_rates(encounters: DataFrame) -> DataFrame:
+    """Per facility and visit class, the share of ended visits after which the patient soon returns."""
+    counted = discharges(encounters).groupBy("facility_id", "encounter_type").agg(
+        F.count(F.lit(1)).alias("discharges"), F.count("next_start").alias("returned")
+    )
+    return counted.withColumn("return_percent", percentage("returned", "discharges"))
+
+
+READMISSION_RATES_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM ({CONFORMED_ENCOUNTERS_SQL})),
+d AS (SELECT *, EXISTS (SELECT 1 FROM v n WHERE n.patient_id = v.patient_id AND n.encounter_type = v.encounter_type
+        AND n.encounter_start_date > v.encounter_end_date
+        AND n.encounter_start_date <= v.encounter_end_date + INTERVAL {RETURN_DAYS * 24} HOUR) AS back
+      FROM v WHERE encounter_end_date >= encounter_start_date)
+SELECT facility_id, encounter_type, CAST(count(*) AS BIGINT) AS discharges,
+  CAST(count(*) FILTER (WHERE back) AS BIGINT) AS returned,
+  CAST(count(*) FILTER (WHERE back) * 100 AS DOUBLE) / count(*) AS return_percent
+FROM d GROUP BY facility_id, encounter_type
+"""
+
 ENCOUNTER_COST_BY_PAYER_SQL = """
 WITH v AS (SELECT DISTINCT * FROM encounters),
 p AS (SELECT PAYER AS payer, CAST(year(START) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS visits,
