@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.corpus_counts import with_corpus_counts
-from carelake.llm.words import hashed_words, mix, text_blocks
+from carelake.llm.words import blocks, hashed_words, mix, text_blocks
 
 #: Words in the longest n-gram.
 ORDER = 2
@@ -36,7 +36,8 @@ END = np.uint64(0x5DEECE66D1234567)
 
 def text_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, each text followed by its end, and the number of tokens per text."""
-    words, counts = hashed_words(texts)
+    parts = [hashed_words(texts[start:end]) for start, end in blocks(texts, 1 << 18)]
+    words, counts = (np.concatenate(part) for part in zip(*parts))
     return np.insert(words, np.cumsum(counts), END), counts + 1
 
 
@@ -80,7 +81,8 @@ class Automaton:
         order, self.width = len(seen), len(seen[0])
         # State 0 has read nothing; the states of each length follow those of the length before.
         first = np.cumsum([1, *map(len, seen)])
-        arcs, weights, targets, failure, price = [], [], [], [np.zeros(1, np.int64)], [np.zeros(1)]
+        arcs, weights, failure, price = [], [], [np.zeros(1, np.int64)], [np.zeros(1)]
+        self.after = np.zeros(len(grams.at[0]), np.int64)  # the state that each token leads to
         for length, (count, sample) in enumerate(zip(seen, grams.sample), 1):
             if length == 1:
                 source, shorter, known = 0, np.zeros(len(count), np.int64), np.ones(len(count), bool)
@@ -97,23 +99,22 @@ class Automaton:
                 price.append(np.log10(PRIOR / (count + PRIOR)))
             arcs.append((source * self.width + grams.at[0][sample])[known])
             weights.append(np.log10(chance[known]))
-            targets.append(reached[known])
-        numbers = np.concatenate(arcs).tolist()
-        self.arcs = dict(zip(numbers, range(len(numbers))))
-        self.weights, self.targets, self.failure, self.price = (
-            np.concatenate(part).tolist() for part in (weights, targets, failure, price)
-        )
-
-    def read(self, words: list[int]) -> float:
-        """The log10 probability of a text."""
-        find, width, weights, targets = self.arcs.get, self.width, self.weights, self.targets
+            old = np.flatnonzero(grams.at[length - 1] >= 0)
+            self.after[old] = reached[grams.at[length - 1][old]]
+        self.arcs = dict(zip(np.concatenate(arcs).tolist(), np.concatenate(weights).tolist()))
+        self.failure, self.price = np.concatenate(failure).tolist(), np.concatenate(price).tolist()
+        self.words = grams.at[0]
+
+    def read(self, start: int, end: int) -> float:
+        """The log10 probability of the text between two tokens."""
+        arc, width = self.arcs.get, self.width
         state, total = 0, 0.0
-        for word in words:
-            while (arc := find(state * width + word)) is None:
+        for word, after in zip(self.words[start:end].tolist(), self.after[start:end].tolist()):
+            while (weight := arc(state * width + word)) is None:
                 total += self.price[state]
                 state = self.failure[state]
-            total += weights[arc]
-            state = targets[arc]
+            total += weight
+            state = after
         return total
 
 
@@ -164,7 +165,7 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str], order: int = ORDER
         seen[by_key] = values
         seen = np.split(seen, np.cumsum([len(k) for k in grams.keys])[:-1])
         model = Automaton(grams, seen, total, distinct)
-        words, single = grams.at[0], seen[0][grams.at[0]]
+        single = seen[0][grams.at[0]]
         starts = np.cumsum(counts) - counts
         base = np.log10((single + 1) / (total + distinct + 1))
         columns = [table[f"k{i}"] for i in range(len(keep))] + [
@@ -172,7 +173,7 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str], order: int = ORDER
             pa.array(np.add.reduceat((single > 0).astype(np.int64), starts)),
             pa.array(np.full(len(counts), total)),
             pa.array(np.add.reduceat(base, starts)),
-            pa.array([model.read(words[a : a + n].tolist()) for a, n in zip(starts, counts)]),
+            pa.array([model.read(a, a + n) for a, n in zip(starts, counts)]),
         ]
         return pa.table(columns, names)
 
