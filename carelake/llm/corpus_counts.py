@@ -37,7 +37,8 @@ def unpacked(data: bytes) -> np.ndarray:
 def with_corpus_counts(
     docs: DataFrame,
     text_bytes: int,
-    prepare: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, Any]],
+    prepare: Callable[[pa.Table], tuple[np.ndarray, Any]],
+    count: Callable[[pa.Table, Any], np.ndarray],
     answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
     finish: Callable[[pa.Table, Any, np.ndarray], pa.Table],
     shape: str,
@@ -45,8 +46,8 @@ def with_corpus_counts(
     """Finish every block of documents with answers about its keys from the whole corpus.
 
     ``prepare`` takes the documents of a block and returns its distinct keys
-    (sorted, unsigned 64-bit), how often each counts, and what ``finish`` needs
-    again.  ``answer`` takes distinct keys and their sums over all blocks and
+    (sorted, unsigned 64-bit) and whatever the next two need.  ``count`` tells how
+    often each key counts in the block.  ``answer`` takes distinct keys and their sums over all blocks and
     returns an integer for each; keys with equal upper 32 bits always come
     together.  ``finish`` takes the documents, what ``prepare`` returned, and the
     answers in order of the keys, and returns rows of ``shape``.
@@ -58,7 +59,9 @@ def with_corpus_counts(
     blocks = docs.withColumn("__block", F.monotonically_increasing_id() % parts)
 
     def ask(table: pa.Table) -> pa.Table:
-        keys, counts, _ = prepare(table.drop_columns("__block"))
+        docs = table.drop_columns("__block")
+        keys, state = prepare(docs)
+        counts = count(docs, state)
         ranges = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         cuts = np.searchsorted(ranges, np.arange(parts + 1, dtype=np.uint64))
         held = np.flatnonzero(np.diff(cuts))
@@ -85,7 +88,7 @@ def with_corpus_counts(
 
     def end(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = table.drop_columns("__block")
-        keys, _, state = prepare(table)
+        keys, state = prepare(table)
         parts_in_order = answers.sort_by("range")["answers"].to_pylist()
         values = np.concatenate([np.zeros(0, np.int64), *map(unpacked, parts_in_order)])
         if len(values) != len(keys):

@@ -43,7 +43,7 @@ _SPACES = regex.compile(r"\s+")
 _FAR_SIGNS = re.compile("[\u0378-\U0010ffff]")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in vocabulary entries."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     spare = iter(range(256, 512))
@@ -66,7 +66,7 @@ class Vocabulary:
         rules = json.loads(content)
         model = rules["model"]
         ids, end = model["vocab"], model["end_of_word_suffix"]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = [ids[c] for c in letters]
         self.last = [ids[c + end] for c in letters]
         self.merges: dict[tuple[int, int], int] = {}

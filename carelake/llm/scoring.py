@@ -154,10 +154,13 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str], order: int = ORDER
         texts = [t or b"" for t in table["text"].cast(pa.binary()).to_pylist()]
         tokens, counts = text_tokens(texts)
         grams = Grams(tokens, counts, order)
-        weight = np.repeat(table["learn"].to_numpy().astype(np.int64), counts)
-        keys, held = np.concatenate(grams.keys), np.concatenate(grams.counts(weight))
+        keys = np.concatenate(grams.keys)
         by_key = np.argsort(keys)
-        return keys[by_key], held[by_key], (grams, counts, by_key)
+        return keys[by_key], (grams, counts, by_key)
+
+    def count(table: pa.Table, state) -> np.ndarray:
+        grams, counts, by_key = state
+        return np.concatenate(grams.counts(np.repeat(table["learn"].to_numpy().astype(np.int64), counts)))[by_key]
 
     def finish(table: pa.Table, state, values: np.ndarray) -> pa.Table:
         grams, counts, by_key = state
@@ -180,7 +183,7 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str], order: int = ORDER
     names = [*(f"k{i}" for i in range(len(keep))), "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = ", ".join(f"k{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep))
     shape = f"{kept}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = with_corpus_counts(rows, size, prepare, lambda keys, sums: sums, finish, shape)
+    scored = with_corpus_counts(rows, size, prepare, count, lambda keys, sums: sums, finish, shape)
     return scored.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], *names[len(keep) :])
 
 
