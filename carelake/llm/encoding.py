@@ -33,8 +33,11 @@ from carelake.llm.words import blocks, text_blocks
 
 #: Words in the lexicon, and the longest one in bytes.
 LEXICON_WORDS, LEXICON_BYTES = 50_000, 64
-#: Distinct words that a task remembers at a time.
-REMEMBERED = 500_000
+#: Distinct pieces of text that a task remembers at a time, and the longest one in characters.  Together they bound
+#: its memory: text without spaces is one long piece, which is not worth remembering.
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 48
+#: Characters of text after which a task passes its word counts on.
+COUNTED_CHARACTERS = 32 << 20
 
 #: White space to Python, but ordinary signs to the vocabulary's split rule.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -146,12 +149,6 @@ def vocabulary(content: str) -> Vocabulary:
     return Vocabulary(content)
 
 
-@lru_cache(maxsize=1)
-def _encoder(content: str, lexicon: str) -> _Encoded:
-    """One encoder per worker process, so that its tasks share what it remembers."""
-    return _Encoded(vocabulary(content), Lexicon(lexicon))
-
-
 def chunks(text: str) -> list[str]:
     """The text cut at white space, which no token ever crosses."""
     return _SPACES.split(text) if _SEPARATORS.search(text) else text.split()
@@ -170,24 +167,27 @@ class _Encoded(dict):
             ids = self.lexicon.get(data) if self.lexicon else None
             if ids is None:
                 ids = array("I", self.rules.merge(data)).tobytes()
-            self.words[word] = ids
+            if len(word) <= REMEMBERED_LENGTH:
+                self.words[word] = ids
         return ids
 
     def __missing__(self, chunk: str) -> bytes:
         special = self.rules.special_split
         if special is None or not special.search(chunk):
             words = self.rules.split(chunk)
-            self[chunk] = ids = self._word(words[0]) if len(words) == 1 else b"".join(map(self._word, words))
-            return ids
-        self[chunk] = ids = b"".join(
-            number.to_bytes(4, "little") if number is not None else b"".join(map(self._word, self.rules.split(piece)))
-            for piece, number in self.rules.pieces(chunk)
-        )
+            ids = self._word(words[0]) if len(words) == 1 else b"".join(map(self._word, words))
+        else:
+            ids = b"".join(
+                b"".join(map(self._word, self.rules.split(piece))) if number is None else number.to_bytes(4, "little")
+                for piece, number in self.rules.pieces(chunk)
+            )
+        if len(chunk) <= REMEMBERED_LENGTH:
+            self[chunk] = ids
         return ids
 
     def text(self, text: str) -> bytes:
         """The packed token ids of a whole text."""
-        if len(self) > REMEMBERED:
+        if len(self) + len(self.words) > 2 * REMEMBERED:
             self.clear()
             self.words.clear()
         return b"".join(map(self.__getitem__, chunks(text)))
@@ -197,7 +197,7 @@ def word_counts(docs: DataFrame, rules: str) -> DataFrame:
     """How often each word of at most ``LEXICON_BYTES`` bytes occurs in all texts: ``word, n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held = vocabulary(rules), Counter()
+        known, held, read = vocabulary(rules), Counter(), 0
 
         def counted() -> pa.RecordBatch:
             counts: dict[str, int] = {}
@@ -216,10 +216,13 @@ def word_counts(docs: DataFrame, rules: str) -> DataFrame:
             )
 
         for batch in batches:
-            for text in batch.column("text"):
-                held.update(chunks(text.as_py() or ""))
-                if len(held) > REMEMBERED:
+            for value in batch.column("text"):
+                text = value.as_py() or ""
+                held.update(chunks(text))
+                read += len(text)
+                if len(held) > REMEMBERED or read > COUNTED_CHARACTERS:
                     yield counted()
+                    read = 0
         yield counted()
 
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -265,7 +268,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, keep: list[str], decode: bool
     name = publish_lexicon(docs, rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encoder(rules, SparkFiles.get(name))
+        # What it remembers goes when the task ends, as later jobs on this executor need the memory.
+        encoded = _Encoded(vocabulary(rules), Lexicon(SparkFiles.get(name)))
         for batch, texts in text_blocks(batches):
             ids = [encoded.text(t.decode()) for t in texts]
             columns = [*(batch.column(c) for c in keep), pa.array(ids, pa.binary())]

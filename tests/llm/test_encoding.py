@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from carelake.llm.encoding import Vocabulary, _Encoded, decode_ids, encode_texts
+from carelake.llm.encoding import REMEMBERED_LENGTH, Vocabulary, _Encoded, decode_ids, encode_texts
 from carelake.llm.lexicon import Lexicon, packed_lexicon
 from corpus_pipeline import encode
 
@@ -44,6 +44,16 @@ def test_very_long_word():
     assert OWN.text(text) == expected(text)
 
 
+def test_text_without_spaces_is_not_remembered():
+    """Many long texts of one piece each: what stays in memory does not grow with them."""
+    fresh = _Encoded(OWN.rules, None)
+    for i in range(200):
+        text = f"{i}" + "中文" * 500 + "x" * 2_000
+        assert fresh.text(text) == expected(text) if i % 50 == 0 else fresh.text(text)
+    held = [*fresh, *fresh.words]
+    assert max(map(len, held), default=0) <= REMEMBERED_LENGTH and sum(map(len, held)) < 2_000
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.binary(min_size=1, max_size=6), st.lists(st.integers(0, 49_000), max_size=4), max_size=60), st.binary(max_size=6))
 def test_lexicon_holds_its_words_only(tmp_path_factory, entries, other):
