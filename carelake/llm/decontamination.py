@@ -10,12 +10,17 @@ whose latent vector lies close to an item's are candidates.
 A candidate is then read word by word.  It contains the item if their longest
 common subsequence covers nearly all of the item; a looser cover, as in a
 paraphrase, also needs the item's answer word for word.
+
+Items of a few words only count where they stand word for word: any two common words
+follow each other somewhere near.  A large benchmark is searched in groups of items,
+so that the latent space keeps its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,10 @@ from carelake.llm.words import PUNCTUATION_BREAKS, blocks, hashed_words, positio
 STRIDE = 24
 #: Dimensions of the latent space beyond one per item, and the least cosine of a candidate.
 MORE_DIMENSIONS, COSINE = 24, 0.4
+#: Items with fewer words must stand in a text as they are.
+SHORT_ITEM = 6
+#: Items searched together.
+ITEMS_AT_ONCE = 256
 #: Telling words that a passage needs to resemble an item.
 LEAST_WORDS = 3
 #: The rarest words of each item, which always tell.
@@ -47,7 +56,7 @@ ANSWER_WORDS = 5
 class Benchmark:
     """``vocabulary`` holds sorted word hashes; items and answers are lists of 1 + place in it."""
 
-    ids: list[int]
+    ids: list
     vocabulary: np.ndarray
     items: list[np.ndarray]
     answers: list[np.ndarray]
@@ -221,38 +230,68 @@ def _contains(words: np.ndarray, answer: np.ndarray) -> bool:
     return answer.astype(np.int32).tobytes() in {words[i : i + len(answer)].tobytes() for i in range(len(words) - len(answer) + 1)}
 
 
+def _stand_in_text(packed: list[bytes], items: dict[int, np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Which of the documents hold which short items word for word: pairs of their numbers."""
+    words = np.frombuffer(b"".join(packed), np.int32).astype(np.int64)
+    ends = np.cumsum([len(p) // 4 for p in packed])
+    for number, item in items.items():
+        at = np.flatnonzero(words[: max(0, len(words) - len(item) + 1)] == item[0])
+        for k in range(1, len(item)):
+            at = at[words[at + k] == item[k]]
+        doc = np.searchsorted(ends, at, "right")
+        yield from ((d, number) for d in np.unique(doc[at + len(item) <= ends[doc]]).tolist())
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The benchmark items that documents contain: ``doc_id, item_id, share``, one row per pair.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id``, ``text`` and
-    perhaps ``answer``.  ``share`` is the part of the item's words that the best
-    passage repeats in order.  Null and empty texts contain nothing; rows without
-    an id are passed over.
+    perhaps ``answer``; ids may be of any simple type.  ``share`` is the part of the
+    item's words that the best passage repeats in order.  Items of fewer than
+    SHORT_ITEM words count only where they stand word for word.  Null and empty
+    texts contain nothing; rows without an id are passed over; documents that share
+    an id are reported as one.
     """
-    benchmark = read_benchmark(items)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    item_type = items.schema["item_id"].dataType.simpleString()
-    shape = f"doc_id {id_type}, item_id {item_type}, share double"
-    if not benchmark.items:
-        return docs.sparkSession.createDataFrame([], shape)
+    known = read_benchmark(items)
+    shape = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, share double"
+    item_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
+    found = [docs.sparkSession.createDataFrame([], shape)]
+    for start in range(0, len(known.ids), ITEMS_AT_ONCE):
+        group = slice(start, start + ITEMS_AT_ONCE)
+        used = np.unique(np.concatenate(known.items[group] + known.answers[group]))
+        renumbered = [[np.searchsorted(used, i) + 1 for i in part[group]] for part in (known.items, known.answers)]
+        found.append(_find_group(docs, Benchmark(known.ids[group], known.vocabulary[used - 1], *renumbered), shape, item_type))
+    return reduce(DataFrame.union, found[1:] or found).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+
+
+def _find_group(docs: DataFrame, benchmark: Benchmark, shape: str, item_type: pa.DataType) -> DataFrame:
+    """The leaks of one group of items; pairs may repeat."""
     numbered = staged(_numbered(docs, benchmark.vocabulary))
-    space = latent_space(numbered, len(benchmark.vocabulary), benchmark.items)
+    short = {n: item for n, item in enumerate(benchmark.items) if len(item) < SHORT_ITEM}
+    long = [n for n in range(len(benchmark.items)) if n not in short]
 
     def unit(rows: np.ndarray) -> np.ndarray:
         return rows / np.maximum(np.sqrt((rows * rows).sum(axis=1, keepdims=True)), 1e-9)
 
-    telling = space.any(axis=1)
-    wanted = unit(np.array([space[i - 1].sum(axis=0) for i in benchmark.items]))
+    if long:
+        space = latent_space(numbered, len(benchmark.vocabulary), [benchmark.items[n] for n in long])
+        telling = space.any(axis=1)
+        wanted = unit(np.array([space[benchmark.items[n] - 1].sum(axis=0) for n in long]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple, float] = {}
             packed, names = batch.column("words").to_pylist(), batch.column("doc_id").to_pylist()
             for start, end in blocks(packed):
+                if short:
+                    for doc, number in _stand_in_text(packed[start:end], short):
+                        found[names[start + doc], benchmark.ids[number]] = 1.0
+                if not long:
+                    continue
                 rows = Passages(packed[start:end], telling)
                 near = unit(rows.times(space)) @ wanted.T >= COSINE
-                for passage, number in zip(*(x.tolist() for x in np.nonzero(near))):
-                    doc = start + int(rows.owner[passage])
+                for passage, place in zip(*(x.tolist() for x in np.nonzero(near))):
+                    doc, number = start + int(rows.owner[passage]), long[place]
                     item, answer = benchmark.items[number], benchmark.answers[number]
                     pair = (names[doc], benchmark.ids[number])
                     if found.get(pair, 0) == 1:
@@ -265,13 +304,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([d for d, _ in found], batch.schema.field("doc_id").type),
-                    pa.array([i for _, i in found], pa.int64()),
+                    pa.array([i for _, i in found], item_type),
                     pa.array(list(found.values()), pa.float64()),
                 ],
                 ["doc_id", "item_id", "share"],
             )
 
-    return numbered.mapInArrow(run, shape).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+    return numbered.mapInArrow(run, shape)
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
