@@ -18,9 +18,10 @@ import hashlib
 import json
 import os
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,7 @@ class Vocabularies:
 
     def a_tokens(self, word: str) -> list[int]:
         text = f" {word}"
-        if _FAR_SIGNS.search(word):
+        if not word.isascii() and _FAR_SIGNS.search(word):
             return self.whole.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
@@ -96,9 +97,9 @@ class Aligned:
     """
 
     def __init__(self, texts: list[str], known: Vocabularies) -> None:
-        number: dict[str, int] = {}
+        number: defaultdict[str, int] = defaultdict(count().__next__)
         split = [words_of(t) if t else [] for t in texts]
-        self.words = np.fromiter((number.setdefault(w, len(number)) for w in chain.from_iterable(split)), np.int64)
+        self.words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
         self.sizes = np.array(list(map(len, split)), np.int64)
         words = list(number)
         a = list(map(known.a_tokens, words))
@@ -128,15 +129,21 @@ class Aligned:
 
         common = np.intersect1d(a_end, b_end, assume_unique=True)
         self.n_groups = np.diff(np.searchsorted(common, borders, "right"), prepend=0)
+        self._tokens = known, a, b, a_end, b_end, common
+
+    @cached_property
+    def groups(self) -> list[bytes]:
+        """The groups of each distinct word, every one closed with a semicolon."""
+        known, a, b, a_end, b_end, common = self._tokens
         a_group, b_group = np.searchsorted(common, a_end), np.searchsorted(common, b_end)
         written = np.empty(len(a) + len(b), np.int64)
-        written[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = 2 * a + np.isin(a_end, common, assume_unique=True)
+        written[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = 2 * a + (common[a_group] == a_end)
         written[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = (
-            2 * (len(known.a_size) + b) + np.isin(b_end, common, assume_unique=True)
+            2 * (len(known.a_size) + b) + (common[b_group] == b_end)
         )
         tokens = list(map(known.written.__getitem__, written.tolist()))
         cuts = np.concatenate(([0], np.cumsum(self.n_a + self.n_b))).tolist()
-        self.groups = [b"".join(tokens[i:j]) for i, j in zip(cuts, cuts[1:])]
+        return [b"".join(tokens[i:j]) for i, j in zip(cuts, cuts[1:])]
 
     @cached_property
     def starts(self) -> np.ndarray:
@@ -321,7 +328,7 @@ def align_texts(docs: DataFrame, rules: str, model: bytes) -> DataFrame:
         keys = np.unique(np.concatenate((found.links, *(c.keys for c in far.values()))))
         return keys, (found, far, keys)
 
-    def count(table: pa.Table, state) -> np.ndarray:
+    def held_by(table: pa.Table, state) -> np.ndarray:
         """In how many of the block's documents each pair is linked."""
         found, far, keys = state
         text, link = found.text_links()
@@ -353,7 +360,7 @@ def align_texts(docs: DataFrame, rules: str, model: bytes) -> DataFrame:
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     shape = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {' long, '.join(names[1:-1])} long, groups_sha256 string"
-    return with_corpus_counts(rows, sizes[0] or 0, prepare, count, answer, finish, shape)
+    return with_corpus_counts(rows, sizes[0] or 0, prepare, held_by, answer, finish, shape)
 
 
 def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
