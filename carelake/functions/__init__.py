@@ -21,7 +21,9 @@ from carelake.functions.symptoms import (
     TRACKED_SYMPTOMS,
     item_matches,
     item_name,
+    item_pairs,
     item_value,
+    pairs_max,
     row_symptom_max,
     score_as_number,
     split_items,
@@ -35,12 +37,14 @@ __all__ = [
     "double_to_bigint",
     "item_matches",
     "item_name",
+    "item_pairs",
     "item_value",
     "lower_key",
     "normalize_name",
     "parse_utc_timestamp",
     "percent_text",
     "percentage",
+    "pairs_max",
     "row_symptom_max",
     "score_as_number",
     "split_items",

@@ -51,15 +51,25 @@ def score_as_number(value_text: Column) -> Column:
     return value_text.try_cast("bigint")
 
 
-def row_symptom_max(packed: Column | str, symptom: str, numeric: bool = True) -> Column:
-    """Largest score of one named symptom within one packed text.
+def item_pairs(packed: Column | str) -> Column:
+    """The name and score text of every item of one packed text, read in one pass."""
+    return F.transform(split_items(packed), lambda x: F.struct(item_name(x).alias("name"), item_value(x).alias("score")))
+
 
-    The items are parsed once with higher-order functions, so one report row
-    stays one row: nothing is exploded before the grouped aggregate.  With
-    ``numeric=False`` the scores stay text and compare character by character
+def pairs_max(pairs: Column | str, symptom: str, numeric: bool = True) -> Column:
+    """Largest score of one named symptom among the pairs of :func:`item_pairs`.
+
+    With ``numeric=False`` the scores stay text and compare character by character
     (``'9'`` beats ``'30'``), as a text pivot does.
     """
-    matched = F.filter(split_items(packed), lambda x: item_name(x) == F.lit(symptom))
-    if numeric:
-        return F.array_max(F.transform(matched, lambda x: score_as_number(item_value(x))))
-    return F.array_max(F.transform(matched, lambda x: item_value(x)))
+    matched = F.filter(pairs, lambda x: x["name"] == F.lit(symptom))
+    return F.array_max(F.transform(matched, lambda x: score_as_number(x["score"]) if numeric else x["score"]))
+
+
+def row_symptom_max(packed: Column | str, symptom: str, numeric: bool = True) -> Column:
+    """Largest score of one named symptom within one packed text (see :func:`pairs_max`).
+
+    For several symptoms of the same text, make its pairs a column first, so that
+    the text is parsed once.
+    """
+    return pairs_max(item_pairs(packed), symptom, numeric)

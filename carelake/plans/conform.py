@@ -20,7 +20,7 @@ from carelake.functions.columns import (
     strip_digits,
     to_bigint_code,
 )
-from carelake.functions.symptoms import TRACKED_SYMPTOMS, row_symptom_max
+from carelake.functions.symptoms import TRACKED_SYMPTOMS, item_pairs, pairs_max
 from carelake.operators.joins import expand_copies, weighted_lookup
 from carelake.operators.reshape import discover_values
 
@@ -266,10 +266,10 @@ def symptom_score_rows(symptoms: DataFrame, numeric: bool = True) -> DataFrame:
     """One row per report with a packed list: the six group keys, the
     pathology, and the largest score of each tracked symptom in that report
     (``__rash``, ``__joint_pain``, ...), parsed with higher-order functions."""
-    return symptom_groups(symptoms).select(
+    return symptom_groups(symptoms).withColumn("symptoms", item_pairs("symptoms")).select(
         *SYMPTOM_KEY_NAMES,
         "pathology",
-        *[row_symptom_max("symptoms", s, numeric).alias(f"__{c}") for s, c in TRACKED_SYMPTOMS.items()],
+        *[pairs_max("symptoms", s, numeric).alias(f"__{c}") for s, c in TRACKED_SYMPTOMS.items()],
     )
 
 
@@ -314,9 +314,9 @@ def symptom_scores(symptoms: DataFrame, by_pathology: bool = False) -> DataFrame
     """Largest numeric score of each tracked symptom per report group, over
     the group's reports of any pathology (or per pathology if asked)."""
     keys = list(SYMPTOM_KEY_NAMES) + (["pathology"] if by_pathology else [])
-    rows = symptom_groups(symptoms).select(
+    rows = symptom_groups(symptoms).withColumn("symptoms", item_pairs("symptoms")).select(
         *keys,
-        *[row_symptom_max("symptoms", s).alias(c) for s, c in TRACKED_SYMPTOMS.items()],
+        *[pairs_max("symptoms", s).alias(c) for s, c in TRACKED_SYMPTOMS.items()],
     )
     return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in TRACKED_SYMPTOMS.values()])
 

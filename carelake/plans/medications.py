@@ -291,10 +291,10 @@ def typed_medication_export(raw: DataFrame) -> DataFrame:
 
 
 def read_typed_medications(spark, path: str, **csv_options) -> DataFrame:
-    """Read headed medication CSV files into typed columns."""
-    from carelake.sources.files import read_csv
+    """Read headed medication CSV files into typed columns, each file by its own header."""
+    from carelake.sources.files import read_csv_by_name
 
-    return typed_medication_export(read_csv(spark, path, **csv_options))
+    return typed_medication_export(read_csv_by_name(spark, path, **csv_options))
 
 
 TYPED_MEDICATION_EXPORT_SQL = f"""

@@ -16,7 +16,8 @@ from carelake.functions.symptoms import (
     item_matches,
     item_name,
     item_value,
-    row_symptom_max,
+    item_pairs,
+    pairs_max,
     score_as_number,
     split_items,
 )
@@ -193,8 +194,8 @@ def symptoms_all_at_least(symptoms: DataFrame, threshold: int = 30) -> DataFrame
 
 def _patient_scores(symptoms: DataFrame, by_pathology: bool = False) -> DataFrame:
     keys = ["patient_id"] + (["pathology"] if by_pathology else [])
-    rows = symptom_groups(symptoms).select(
-        *keys, *[row_symptom_max("symptoms", s).alias(c) for s, c in TRACKED_SYMPTOMS.items()]
+    rows = symptom_groups(symptoms).withColumn("symptoms", item_pairs("symptoms")).select(
+        *keys, *[pairs_max("symptoms", s).alias(c) for s, c in TRACKED_SYMPTOMS.items()]
     )
     return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in _SCORES])
 

@@ -7,6 +7,7 @@ from carelake.sources.files import (
     load_tables,
     parquet_sources,
     read_csv,
+    read_csv_by_name,
     read_csv_typed,
     read_parquet,
     read_source,
@@ -28,6 +29,7 @@ __all__ = [
     "publish_tables",
     "read_condition_workbooks",
     "read_csv",
+    "read_csv_by_name",
     "read_csv_typed",
     "read_parquet",
     "read_source",

@@ -9,8 +9,10 @@ bad value becomes null instead of failing the job.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,10 @@ from pyspark.sql import types as T
 SOURCE_NAMES = ("patients", "patient_gender", "conditions", "medications", "symptoms", "encounters")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, **options) -> DataFrame:
     """Read headed CSV; every column is a string and empty fields are null.
 
-    ``path`` may be a file, a folder or a glob.  Files stay splittable, so one
+    ``path`` may be a file, a folder, a glob or a list of them.  Files stay splittable, so one
     large export is read by many tasks; pass ``multiLine="true"`` for exports
     whose quoted fields contain line breaks (such files are read whole).
 
@@ -39,17 +41,36 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read headed CSV files whose headers may differ, each by its own header.
+
+    Files with equal headers are read together, and the groups are united by
+    column name; columns that a file lacks are null there.  Only the first line of
+    each file is read to learn its header.
+    """
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        first_lines = list(pool.map(lambda file: spark.read.text(file).first(), files))
+    groups: dict[str, list[str]] = {}
+    for file, line in zip(files, first_lines):
+        if line is not None:
+            groups.setdefault(line.value, []).append(file)
+    if len(groups) < 2:
+        return read_csv(spark, path, **options)
+    parts = [read_csv(spark, group, **options) for group in groups.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV into typed columns bound by header name.
 
-    Without a schema, types are inferred.  With one, each header name selects
-    its column, so a reordered file does not silently swap columns; values that
-    do not fit the type become null.
+    Without a schema, types are inferred.  With one, each file's own header tells
+    its columns, so a reordered file does not silently swap them; values that do
+    not fit the type become null.
     """
-    reader = spark.read.options(header="true", escape='"', mode="PERMISSIVE")
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    raw = reader.csv(path)
+        return read_csv(spark, path, inferSchema="true")
+    raw = read_csv_by_name(spark, path)
     return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -134,3 +134,12 @@ def test_race_sex_shares_reproduce_the_published_table(spark):
             assert got[(race, sex)]["count"] == n
             assert abs(got[(race, sex)]["percentage"] - n / 9992 * 100) < 1e-9
     assert abs(sum(r["percentage"] for r in got.values()) - 1000000 / 9992) < 1e-9
+
+
+def test_symptom_lists_are_split_once(spark):
+    """All four scores of a report come from one pass over its packed text."""
+    from carelake.plans.conform import symptom_score_rows
+
+    shape = "PATIENT string, GENDER string, RACE string, ETHNICITY string, AGE_BEGIN string, AGE_END string, PATHOLOGY string, SYMPTOMS string"
+    plan = symptom_score_rows(spark.createDataFrame([], shape))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1

@@ -143,6 +143,25 @@ def test_declared_schema_checks_headers(spark, scratch):
         read_csv(spark, path, schema=text_schema(["A", "B"])).collect()
 
 
+def test_files_with_other_header_order_keep_their_columns(spark, scratch):
+    """Made-up medication exports: the second file has START and STOP swapped and lacks a column."""
+    from carelake.plans.medications import RAW_MEDICATION_COLUMNS, read_typed_medications
+    from carelake.sources import read_csv_typed, text_schema
+
+    path = f"{scratch}/two exports"
+    os.makedirs(path)
+    value = {"START": "2020-01-01", "STOP": "2021-01-01", "DISPENSES": "3"}
+    swapped = ["STOP", "START", *[c for c in RAW_MEDICATION_COLUMNS[2:] if c != "REASONCODE"]]
+    for name, header in (("a", list(RAW_MEDICATION_COLUMNS)), ("b", swapped), ("c", None)):
+        with open(f"{path}/{name}.csv", "w") as fh:
+            if header:
+                fh.write(",".join(header) + "\n" + ",".join(value.get(c, "x") for c in header) + "\n")
+    rows = read_typed_medications(spark, path).collect()
+    assert [(r.START.year, r.STOP.year, r.DISPENSES) for r in rows] == [(2020, 2021, 3)] * 2
+    typed = read_csv_typed(spark, path, text_schema(["STOP", "START"])).collect()
+    assert [tuple(r) for r in typed] == [("2021-01-01", "2020-01-01")] * 2
+
+
 def test_phonetic_guides_are_not_text():
     from xml.etree import ElementTree as ET
 
