@@ -87,6 +87,11 @@ def utc_day(text: ColumnOrName) -> Column:
     return F.when(parse_utc_timestamp(t).isNotNull(), F.to_date(F.substring(t, 1, 10)))
 
 
+def value_hash(c: ColumnOrName) -> Column:
+    """A 64-bit hash for distinct-count sketches, which would pass over empty text; null stays null."""
+    return F.when(_col(c).isNotNull(), F.xxhash64(_col(c)))
+
+
 def to_money(c: ColumnOrName, precision: int = 12, scale: int = 2) -> Column:
     """Money text as a decimal; unreadable text or overflow gives null."""
     return _col(c).try_cast(f"decimal({precision},{scale})")

@@ -10,7 +10,7 @@ compute (every input is reduced to one count per key before it is shuffled):
 
 * The number of join partitions is chosen from the total output rows.
 * A key whose output exceeds an average partition is *salted*: the rows of its
-  largest child are spread over ``ceil(output / average)`` buckets by a hash of
+  largest side are spread over ``ceil(output / average)`` buckets by a hash of
   the row, and the rows of every other side are copied to each bucket.  Each
   bucket produces an equal share of that key's output in its own task, and
   the union over buckets is exactly the key's product.
@@ -116,11 +116,11 @@ def fanout(base: DataFrame, children: Sequence[DataFrame], key: str) -> DataFram
     return counts.withColumn("rows", rows)
 
 
-def _largest_child(n: int) -> Column:
-    """Index (1-based) of the child with the most rows for a key."""
-    best = F.greatest(*[F.col(f"n{i}") for i in range(1, n + 1)]) if n > 1 else F.col("n1")
-    pick = F.lit(n)
-    for i in range(n - 1, 0, -1):
+def _largest_side(n: int) -> Column:
+    """Number of the side with the most rows for a key: 1 to ``n`` for the children, 0 for the base."""
+    best = F.greatest(*[F.col(f"n{i}") for i in range(n + 1)])
+    pick = F.lit(0)
+    for i in range(n, 0, -1):
         pick = F.when(F.col(f"n{i}") == best, F.lit(i)).otherwise(pick)
     return pick
 
@@ -172,7 +172,7 @@ def merge_many(
     hot = plan.where(F.col("rows") > share).select(
         key,
         F.ceil(F.col("rows") / F.lit(share)).cast("int").alias("__buckets"),
-        _largest_child(n).alias("__split"),
+        _largest_side(n).alias("__split"),
     )
     hot_count = hot.count()
     if hot_count <= BROADCAST_HOT_KEYS:

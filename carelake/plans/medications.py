@@ -18,6 +18,7 @@ from carelake.functions.columns import (
     to_money,
     to_whole_number,
     utc_day,
+    value_hash,
 )
 from carelake.operators.summaries import distinct_values, group_count, repeated_rows
 from carelake.plans.conform import conform_medications
@@ -187,7 +188,7 @@ def approx_distinct_medications_per_day(medications: DataFrame, lg_config_k: int
     """
     days = medications.select(utc_day("START").alias("day"), "DESCRIPTION").where(F.col("day").isNotNull())
     return days.groupBy("day").agg(
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("DESCRIPTION", lg_config_k))).cast("double").alias("estimate")
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(value_hash("DESCRIPTION"), lg_config_k))).cast("double").alias("estimate")
     )
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import double_to_bigint, lower_key, percentage, to_bigint_code
+from carelake.functions.columns import double_to_bigint, lower_key, percentage, to_bigint_code, value_hash
 from carelake.plans.conform import (
     CONDITION_COLUMNS,
     ENCOUNTER_COLUMNS,
@@ -228,7 +228,7 @@ def approx_distinct_patients(
     per table and task is shuffled, never the ids.
     """
     ids = _union([tables[t].select(F.lit(t).alias("table_name"), lower_key(c).alias("id")) for t, c in columns.items()])
-    est = ids.groupBy("table_name").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).alias("e"))
+    est = ids.groupBy("table_name").agg(F.hll_sketch_estimate(F.hll_sketch_agg(value_hash("id"), lg_config_k)).alias("e"))
     spark = next(iter(tables.values())).sparkSession
     report = _report_rows(spark, [(t,) for t in columns], "table_name string")
     return report.join(est, "table_name", "left").select(

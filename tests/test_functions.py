@@ -143,3 +143,10 @@ def test_symptom_lists_are_split_once(spark):
     shape = "PATIENT string, GENDER string, RACE string, ETHNICITY string, AGE_BEGIN string, AGE_END string, PATHOLOGY string, SYMPTOMS string"
     plan = symptom_score_rows(spark.createDataFrame([], shape))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_distinct_sketches_count_empty_text(spark):
+    from carelake.plans.medications import approx_distinct_medications_per_day
+
+    df = spark.createDataFrame([("2020-01-01", d) for d in ("", "a", "a", None)], "START string, DESCRIPTION string")
+    assert [r.estimate for r in approx_distinct_medications_per_day(df).collect()] == [2.0]

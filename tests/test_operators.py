@@ -222,6 +222,15 @@ def test_hot_key_output_spreads_over_tasks(spark):
     assert out.where(F.col("k") == "hot").count() == 2000 and out.count() == 2049
 
 
+def test_hot_base_rows_spread_over_tasks(spark):
+    """Made-up keys: one key holds most base rows and a single child row."""
+    base = spark.createDataFrame([("hot", i) for i in range(4000)] + [(f"k{i}", i) for i in range(1, 50)], "k string, v int")
+    child = spark.createDataFrame([("hot", 0)], "k string, w int")
+    out = merge_many(base, [child], "k", rows_per_task=200, min_partitions=8)
+    tasks = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 4049 and max(tasks) < 4000 / 3
+
+
 def test_repeated_lookup_id_keeps_every_copy(spark):
     people = spark.createDataFrame([("P-1", "x"), ("P-1", "x"), ("P-2", "y")], "id string, sex string")
     lookup = spark.createDataFrame([("p-1", "F")] * 5000 + [("P-1", None)] * 3 + [("p-2", "M")], "Id string, sex string")
