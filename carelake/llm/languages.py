@@ -21,8 +21,10 @@ from carelake.llm.learning import held_out, labelled_sample
 from carelake.llm.words import _LOWER, text_blocks
 
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 8
-#: Documents to learn from, and windows of each, evenly spread over its text.
-SAMPLE, SAMPLE_WINDOWS = 4_000, 4
+#: Documents to learn from; all windows of their texts are used.
+SAMPLE = 4_000
+#: Windows to learn from in all: small samples are gone through several times, up to ``PASSES``, large ones once.
+STEPS, PASSES = 96_000, 6
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +89,12 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[bytes], languages: list[str], passes: int = 6, rate: float = 0.01) -> ByteNetwork:
-    """Fit the network by gradient steps (Adam) on windows of labelled texts; each language weighs the same."""
+def train(texts: list[bytes], languages: list[str], rate: float = 0.01) -> ByteNetwork:
+    """Fit the network by gradient steps (Adam) on all windows of labelled texts; each language weighs the same."""
     names = sorted(set(languages))
     rows, owner = windows(texts)
-    count = np.bincount(owner, minlength=len(texts))
-    nth = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
-    step = np.maximum(1, count // SAMPLE_WINDOWS)[owner]
-    chosen = (nth % step == 0) & (nth // step < SAMPLE_WINDOWS)
-    rows, target = rows[chosen], np.array([names.index(x) for x in languages])[owner[chosen]]
+    target = np.array([names.index(x) for x in languages])[owner]
+    passes = min(PASSES, -(-STEPS // len(rows)))
     weight = (len(target) / len(names) / np.maximum(1, np.bincount(target, minlength=len(names))))[target]
     random = np.random.default_rng(5)
     filters = [random.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS]

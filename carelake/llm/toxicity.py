@@ -1,7 +1,7 @@
 """Toxicity by a chain of classifiers.
 
-There is one category of toxicity per language, then toxicity as such.  Each
-category has a linear model over the words a text contains.  The models stand in
+The categories are those that the labels mark, such as insults and threats, or one
+per language where they mark none; toxicity as such comes last.  Each category has a linear model over the words a text contains.  The models stand in
 a row: each also sees the probabilities of the categories before it.  While
 learning, those come from models that have not seen the document, so that later
 models do not trust them more than they deserve.
@@ -12,7 +12,7 @@ catches their inflected forms.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -128,20 +128,29 @@ def train_chain(texts: list[bytes], categories: dict[str, np.ndarray]) -> Chain:
     return Chain(list(categories), chosen, weights)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
-    """Learn from at most ``sample`` documents that ``labels`` marks with ``toxic`` 0 or 1; ``docs`` names their ``lang``.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, categories: Sequence[str] = ()) -> Chain:
+    """Learn from at most ``sample`` documents that ``labels`` marks with ``toxic`` 0 or 1.
+
+    ``categories`` names further columns of ``labels`` with 0 or 1 (null: 0), in the
+    order in which the chain predicts them.  Without any, toxic documents fall into
+    categories by their language, the column ``lang`` of ``docs``.
 
     Where there are none, no text counts as toxic: all get probability 0.
     """
-    marked = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").join(docs.select("doc_id", "lang"), "doc_id")
+    marked = labels.where("toxic IN (0, 1)").select("doc_id", "toxic", *categories)
+    if not categories:
+        marked = marked.join(docs.select("doc_id", "lang"), "doc_id")
     picked = labelled_sample(docs, marked, sample)
     if not picked:
         return Chain(["toxic"], np.zeros(0, np.uint64), [])
     toxic = np.array([row.toxic for row, _ in picked], float)
-    spoken = np.array([row.lang or "" for row, _ in picked])
-    names = [x for x in np.unique(spoken).tolist() if x and toxic[spoken == x].any()]
-    categories = {f"toxic_{x}": toxic * (spoken == x) for x in names} | {"toxic": toxic}
-    return train_chain([text.encode() for _, text in picked], categories)
+    if categories:
+        earlier = {name: np.array([row[name] or 0 for row, _ in picked], float) for name in categories}
+    else:
+        spoken = np.array([row.lang or "" for row, _ in picked])
+        names = [x for x in np.unique(spoken).tolist() if x and toxic[spoken == x].any()]
+        earlier = {f"toxic_{x}": toxic * (spoken == x) for x in names}
+    return train_chain([text.encode() for _, text in picked], earlier | {"toxic": toxic})
 
 
 def judge_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
