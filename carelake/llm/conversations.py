@@ -6,8 +6,12 @@ keep texts from looking like marks, and can be undone exactly.
 Long conversations are cut into windows that fit a token budget.  Prefix sums of
 the turns' tokens assign each turn to a window, so windows always begin and end
 between turns.  Each window opens with the system turn and repeats as much of the
-preceding turns as a second, smaller budget allows.  Only assistant turns that a
-window shows for the first time are targets: repeated ones lie outside its mask.
+preceding turns as a second, smaller budget and the space left in the window allow.
+Only assistant turns that a window shows for the first time are targets: repeated
+ones lie outside its mask.
+
+Sums run within ranges of turns, on top of the totals of earlier ranges, so a
+very long conversation is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Tokens that a window's new turns may take, and those of repeated ones; a token counts as 4 characters.
-#: New turns begin within half a budget, so they exceed it only if one alone is longer than the other half.
+#: Tokens that a window may take, and those of repeated turns among them; a token counts as 4 characters.
 BUDGET, HISTORY = 1_024, 256
+#: Turn numbers that are summed up in one task.
+RANGE = 1_024
 CHARACTERS = 4
 
 #: Signs with a meaning in the template, and what stands for them in texts.  The first must stay first.
@@ -45,50 +50,94 @@ def unescaped(text: Column) -> Column:
     return F.array_join(F.transform(parts, plain), "\\")
 
 
+def _summed(turns: DataFrame) -> DataFrame:
+    """Every turn with its marked text, its ``tokens``, those ``before`` it, and the ``total`` of its conversation.
+
+    ``system`` holds the tokens of the conversation's system turn, or 0.  Each range of
+    turns gets one more row for what lies before it, which only the sums see.
+    """
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    rows = (
+        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+        .withColumn("opening", F.concat(F.lit("["), escaped(F.col("role")), F.lit("]")))
+        .withColumn("body", F.concat(escaped(F.col("text")), F.lit(END)))
+        .withColumn("tokens", F.ceil((F.length("opening") + F.length("body")) / CHARACTERS))
+        .withColumn("range", F.floor(F.col("turn") / RANGE))
+    )
+    conversation = Window.partitionBy("conv_id").orderBy("range")
+    opening = F.min(F.struct("turn", "role", "text", "tokens"))
+    ranges = rows.groupBy("conv_id", "range").agg(F.sum("tokens").alias("sum"), opening.alias("opener"))
+    ranges = ranges.withColumn("opener", F.struct(F.col("opener.role").alias("role"), F.col("opener.tokens").alias("tokens")))
+    whole = conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opener = F.first("opener").over(whole)
+    earlier = ranges.select(
+        "conv_id",
+        "range",
+        F.coalesce(F.sum("sum").over(conversation.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("tokens"),
+        F.sum("sum").over(whole).alias("total"),
+        F.when(opener["role"] == "system", opener["tokens"]).otherwise(0).alias("system"),
+    )
+    together = rows.unionByName(earlier, allowMissingColumns=True)
+    within = Window.partitionBy("conv_id", "range")
+    ordered = within.orderBy(F.col("total").isNull(), "turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    return together.select(
+        "conv_id",
+        "role",
+        "opening",
+        "body",
+        "tokens",
+        F.sum("tokens").over(ordered).alias("before"),
+        F.max("total").over(within).alias("total"),
+        F.max("system").over(within).alias("system"),
+    ).where(F.col("opening").isNotNull())
+
+
 def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Training texts of all conversations: one row per window.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored.  Turns follow in the order of ``turn``, then role and text; nulls come
     first, and repeated rows are turns of their own.  A null role or text is empty.
-    ``history`` may be half of ``budget`` at most.
+    A system turn counts as such if it comes first.  It opens every window unless it
+    takes more than half of ``budget``; then only the first window shows it.  No window
+    exceeds the budget, except where a single new turn does not fit beside the system turn.
 
     Returns ``conv_id``, ``window`` (ascending, with gaps), ``formatted``, ``new_from``
     (the number of characters that repeat earlier turns) and ``targets``, the loss
     mask: start and end of every assistant text that counts, in characters from 0.
     """
-    half = budget // 2
-    if history > half:
-        raise ValueError("history may be half of the budget at most")
-    conversation = Window.partitionBy("conv_id")
-    ordered = conversation.orderBy("turn", "role", "text")
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    rows = (
-        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-        .withColumn("place", F.row_number().over(ordered))
-        .select(
-            "conv_id",
-            "place",
-            "role",
-            F.concat(F.lit("["), escaped(F.col("role")), F.lit("]")).alias("opening"),
-            F.concat(escaped(F.col("text")), F.lit(END)).alias("body"),
-        )
-        .withColumn("tokens", F.ceil((F.length("opening") + F.length("body")) / CHARACTERS))
-        .withColumn("before", F.sum("tokens").over(conversation.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("before", F.coalesce("before", F.lit(0)))
-        .withColumn("own", F.floor(F.col("before") / half))
+    rows = _summed(turns)
+    is_system = (F.col("before") == 0) & (F.col("role") == "system")
+    kept = F.when(F.col("system") <= budget // 2, F.col("system")).otherwise(0)
+    # New turns that begin within half of the room share a window; the last of them may reach into the other half.
+    rows = rows.withColumn("room", budget - kept).withColumn("step", F.greatest(F.lit(1), F.floor(F.col("room") / 2)))
+    rows = rows.withColumn("part", F.floor(F.col("before") / F.col("step"))).withColumn("after", F.col("before") + F.col("tokens"))
+    part = Window.partitionBy("conv_id", "part")
+    rows = rows.select(
+        "*", F.min("before").over(part).alias("first"), F.max("before").over(part).alias("last"), F.max("after").over(part).alias("end")
     )
-    next_start = F.min("before").over(conversation.orderBy("own").rangeBetween(1, 1))
-    rows = rows.withColumn("next_start", next_start).withColumn("last", F.max("own").over(conversation))
-    is_system = (F.col("place") == 1) & (F.col("role") == "system")
+    # A last turn that reaches too far gets a window of its own, with an odd number.
+    apart = (F.col("end") - F.col("first") > F.col("room")) & (F.col("last") > F.col("first"))
+    alone = apart & (F.col("before") == F.col("last"))
+    own = 2 * F.col("part") + alone.cast("int")
+    following = F.when(apart & ~alone, 2 * F.col("part") + 1).otherwise(2 * F.floor(F.col("end") / F.col("step")))
+    next_start = F.when(apart & ~alone, F.col("last")).otherwise(F.col("end"))
     shown_in = (
-        F.when(is_system, F.sequence(F.col("own"), F.col("last")))
-        .when(F.col("next_start") - F.col("before") <= history, F.array(F.col("own"), F.col("own") + 1))
-        .otherwise(F.array("own"))
+        F.when(is_system & (kept > 0), F.sequence(own, 2 * F.floor(F.col("total") / F.col("step")) + 1))
+        .when(~is_system & (next_start - F.col("before") <= history), F.array_distinct(F.array(own, following)))
+        .otherwise(F.array(own))
+    )
+    shown = rows.withColumn("own", own).withColumn("window", F.explode(shown_in)).withColumn("new", F.col("window") == F.col("own"))
+    columns = F.struct("before", "new", "role", "opening", "body", "tokens", is_system.alias("system"))
+    new_tokens = F.sum(F.when(F.col("new") & ~(is_system & (kept > 0)), F.col("tokens")).otherwise(0))
+    windows = shown.groupBy("conv_id", "window").agg(
+        F.sort_array(F.collect_list(columns)).alias("turns"),
+        F.max("new").alias("has_new"),
+        F.min(F.when(F.col("new"), F.col("before"))).alias("start"),
+        (F.first("room") - new_tokens).alias("left"),
     )
-    shown = rows.withColumn("window", F.explode(shown_in)).withColumn("new", F.col("window") == F.col("own"))
-    columns = F.struct("place", "new", "role", "opening", "body")
-    windows = shown.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(columns)).alias("turns"), F.max("new").alias("has_new"))
+    fits = F.filter("turns", lambda t: t["new"] | t["system"] | (F.col("start") - t["before"] <= F.col("left")))
+    windows = windows.where("has_new").withColumn("turns", fits)
 
     def length(some: Column) -> Column:
         return F.aggregate(some, F.lit(0), lambda total, t: total + F.length(t["opening"]) + F.length(t["body"]))
@@ -98,7 +147,7 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
         span = F.struct(start.alias("start"), (start + F.length(turn["body"]) - len(END)).alias("end"))
         return F.when(turn["new"] & (turn["role"] == "assistant"), span)
 
-    return windows.where("has_new").select(
+    return windows.select(
         "conv_id",
         "window",
         F.array_join(F.transform("turns", lambda t: F.concat(t["opening"], t["body"])), "").alias("formatted"),

@@ -47,8 +47,28 @@ def test_windows_keep_system_and_budget(spark):
     assert len(windows) > 3
     for i, window in enumerate(windows):
         assert window.formatted.startswith("[system]be kind</s>")
-        assert len(window.formatted) - window.new_from <= 4 * 1024
+        assert len(window.formatted) <= 4 * 1024
         repeated = window.formatted[: window.new_from].count("</s>")
         assert repeated == 0 if i == 0 else 2 <= repeated <= 5
         assert all(window.new_from <= t.start for t in window.targets)
     assert chat_windows(spark.createDataFrame([], SHAPE)).count() == 0
+
+
+def test_windows_count_everything_they_show(spark):
+    """Long system turns, long single turns and very many turns, against the budget in characters."""
+    rnd = random.Random(6)
+    rows = [(1, 0, "system", "s" * 40_000, None), (2, 0, "system", "s" * 1_500, None), (3, 0, "system", "s", None)]
+    rows += [(c, i, ("assistant", "user")[i % 2], "t" * rnd.choice((5, 300, 900, 1_900)), None) for c in (1, 2) for i in range(1, 60)]
+    rows += [(3, i, ("assistant", "user")[i % 2], f"turn {i}", None) for i in range(1, 5_000)] + [(3, 6_000, "user", "t" * 9_000, None)]
+    windows = defaultdict(list)
+    for window in chat_windows(spark.createDataFrame(rows, SHAPE)).orderBy("conv_id", "window").collect():
+        windows[window.conv_id].append(window)
+    assert ["[system]" in w.formatted for w in windows[1]] == [True] + [False] * (len(windows[1]) - 1)
+    assert all(w.formatted.startswith("[system]s") for c in (2, 3) for w in windows[c])
+    assert [c for c in windows for w in windows[c] if len(w.formatted) > 4 * 1024] == [1, 3]
+    for conv, found in windows.items():
+        new = "".join(w.formatted[w.new_from :] for w in found)
+        assert new == "".join(f"[{role}]{text}</s>" for c, _, role, text, _ in rows if c == conv)
+        for before, window in zip(found, found[1:]):
+            repeated = window.formatted[: window.new_from].removeprefix(f"[system]{rows[conv - 1][3]}</s>")
+            assert before.formatted.endswith(repeated) and len(repeated) <= 4 * 256
