@@ -1,8 +1,9 @@
 """License scan with marked-up templates.
 
-A template is the wording of a notice.  ``<<optional>> ... <<end>>`` encloses
+A template is the wording of a notice or of a whole license.  ``<<optional>> ... <<end>>`` encloses
 words that may be missing, ``<<any 12>>`` stands for up to 12 words of any
-kind.  Everything else is mandatory and must match word for word.  All templates
+kind.  Everything else is mandatory and must match word for word, so a license with
+conditions of its own is not taken for the one that it was made from.  All templates
 compile to one automaton over words: subset construction gives a table from
 (state, word) to the next state.
 
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm import license_texts
 from carelake.llm.words import PUNCTUATION_BREAKS, hashed_words, text_blocks, word_hash
 
 
@@ -42,7 +44,7 @@ PHRASES = (
 )
 NOTICES = (
     Template("mit", "<<optional>> this <<any 3>> is <<end>> <<optional>> released <<end>> <<optional>> licensed <<end>> <<optional>> available <<end>> under the <<optional>> terms of the <<end>> mit license"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
+    Template("mit", license_texts.MIT),
     Template("apache-2.0", "licensed under the apache license <<optional>> version <<end>> 2 0 <<optional>> the license <<end>>"),
     Template("gpl-3.0", "licensed under the <<optional>> terms of the <<end>> gnu general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 3 <<optional>> of the license <<end>> <<optional>> or at your option any later version <<end>>"),
     Template("gpl-2.0", "licensed under the <<optional>> terms of the <<end>> gnu general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 2 <<optional>> of the license <<end>> <<optional>> or at your option any later version <<end>>"),
@@ -52,12 +54,16 @@ NOTICES = (
     Template("cc-by-nc-4.0", "licensed under <<optional>> a <<end>> <<optional>> the <<end>> creative commons attribution noncommercial 4 0 international license"),
     Template("cc-by-4.0", "licensed under <<optional>> a <<end>> <<optional>> the <<end>> cc by 4 0 <<optional>> license <<end>>"),
     Template("cc-by-4.0", "licensed under <<optional>> a <<end>> <<optional>> the <<end>> creative commons attribution 4 0 international license"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    Template("bsd-2-clause", license_texts.BSD_2_CLAUSE),
+    Template("bsd-3-clause", license_texts.BSD_3_CLAUSE),
+    Template("isc", license_texts.ISC),
+    Template("lgpl-2.1", "licensed under the <<optional>> terms of the <<end>> gnu <<optional>> lesser <<end>> general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 2 1 <<optional>> of the license <<end>> <<optional>> or at your option any later version <<end>>"),
+    Template("lgpl-2.1", "redistribute it and or modify it under the terms of the gnu <<optional>> lesser <<end>> general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 2 1 <<optional>> of the license <<end>> <<optional>> or at your option any later version <<end>>"),
     Template("copyright", "copyright <<optional>> c <<end>> <<any 8>> all rights reserved"),
 )
 TEMPLATES = PHRASES + NOTICES
 
-_PIECE = re.compile(r"<<\w+(?: \d+)?>>|\S+")
+_PIECE = re.compile(r"<<\w+(?: \d+)?>>|[a-z0-9]+")
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,7 @@ def automaton(templates: tuple[Template, ...]) -> Automaton:
         at = place()
         skips[root].append(at)
         opened = []
-        for piece in _PIECE.findall(template.text):
+        for piece in _PIECE.findall(template.text.lower()):
             if piece == "<<optional>>":
                 opened.append(at)
             elif piece == "<<end>>":
@@ -120,13 +126,16 @@ def automaton(templates: tuple[Template, ...]) -> Automaton:
     states, todo, rows = {frozenset(): 0, start: 1}, [frozenset(), start], []
     for current in todo:
         moves = [steps[p] for p in current if steps[p][0] >= 0]
-        row = []
-        for word in range(len(words) + 1):
+        row = [0] * (len(words) + 1)
+        for word in sorted({wanted for wanted, _ in moves}):
             reached = closure([to for wanted, to in moves if wanted in (0, word)])
             if reached not in states:
                 states[reached] = len(states)
                 todo.append(reached)
-            row.append(states[reached])
+            if word:
+                row[word] = states[reached]
+            else:
+                row = [states[reached]] * len(row)
         rows.append(row)
     ends = np.zeros((len(todo), len(templates)), bool)
     for i, current in enumerate(todo):
@@ -158,6 +167,15 @@ def matches(words: np.ndarray, counts: np.ndarray, templates: tuple[Template, ..
     return np.column_stack((text, found[:, 1], found[:, 0] - (np.cumsum(counts) - counts)[text], found[:, 2]))
 
 
+def closest(found: np.ndarray, templates: tuple[Template, ...]) -> np.ndarray:
+    """The matches without those of notices that a longer notice covers from the same word on: "version 2" in "version 2.1"."""
+    notice = np.array([not t.phrase for t in templates])[found[:, 1]]
+    starts, group = np.unique(found[:, [0, 2]], axis=0, return_inverse=True)
+    longest = np.zeros(len(starts), np.int64)
+    np.maximum.at(longest, group.ravel()[notice], found[notice, 3])
+    return found[~notice | (found[:, 3] == longest[group.ravel()])]
+
+
 MATCH = "struct<label:string,phrase:boolean,start:long,length:long>"
 
 
@@ -168,7 +186,7 @@ def _scanned(templates: tuple[Template, ...], kept: list[str]):
         for batch, texts in text_blocks(batches):
             words, counts = hashed_words(texts, PUNCTUATION_BREAKS)
             found: list[list[dict]] = [[] for _ in texts]
-            for text, t, first, length in matches(words, counts, templates).tolist():
+            for text, t, first, length in closest(matches(words, counts, templates), templates).tolist():
                 found[text].append({"label": templates[t].label, "phrase": templates[t].phrase, "start": first, "length": length})
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(counts, pa.int64()), pa.array(found, pa.list_(shape))],
@@ -182,7 +200,8 @@ def find_licenses(docs: DataFrame, keep: list[str], templates: tuple[Template, .
     """The columns ``keep`` of every row, its number of words, and every template match in ``text``.
 
     Words are runs of letters and digits (all characters beyond ASCII count as
-    letters), ASCII letters in lower case.  ``start`` counts words from 0.  Null
+    letters), ASCII letters in lower case.  ``start`` counts words from 0.  Of notices
+    that begin at the same word, only the longest counts.  Null
     texts and texts without words have no match.
     """
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)

@@ -7,6 +7,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from carelake.llm import license_texts
 from carelake.llm.licenses import NOTICES, PHRASES, Template, find_licenses, matches
 from carelake.llm.words import PUNCTUATION_BREAKS, hashed_words
 
@@ -29,16 +30,31 @@ def test_markup_matches_expressions(texts):
     assert {tuple(row) for row in matches(words, counts, MARKED).tolist()} == expected
 
 
+def filled_in(template: str) -> str:
+    """A license as somebody would publish it, with all optional wording and a made-up name."""
+    return re.sub("<<any 12>>", "Example Foundation and its contributors", re.sub("<<optional>>|<<end>>", "", template))
+
+
+MIT_AS_PUBLISHED = """
+# Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+# documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+# the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+# to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+#
+# The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+# the Software.
+#
+# THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+# THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+# AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+# TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+# SOFTWARE.
+"""
+
 #: The licenses' own wording, in the order of the notices that must find it.
 WORDINGS = [
     ("mit", "This project is released under the terms of the MIT License."),
-    (
-        "mit",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy
-        of this software and associated documentation files (the "Software"), to deal
-        in the Software without restriction, including without limitation the rights
-        to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
-    ),
+    ("mit", MIT_AS_PUBLISHED),
     (
         "apache-2.0",
         """# Licensed under the Apache License, Version 2.0 (the "License");
@@ -64,10 +80,16 @@ WORDINGS = [
     ("cc-by-nc-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("cc-by-4.0", "This work is licensed under CC BY 4.0."),
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("bsd-2-clause", filled_in(license_texts.BSD_2_CLAUSE)),
+    ("bsd-3-clause", filled_in(license_texts.BSD_3_CLAUSE)),
+    ("isc", filled_in(license_texts.ISC)),
+    ("lgpl-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     (
-        "bsd",
-        """Redistribution and use in source and binary forms, with or without
-        modification, are permitted provided that the following conditions are met:""",
+        "lgpl-2.1",
+        """This library is free software; you can redistribute it and/or
+        modify it under the terms of the GNU Lesser General Public
+        License as published by the Free Software Foundation; either
+        version 2.1 of the License, or (at your option) any later version.""",
     ),
     ("copyright", "Copyright (c) 2020, The Authors. All rights reserved."),
 ]
@@ -80,6 +102,19 @@ def test_notices_find_the_licenses_own_wording():
     assert found == {(i, i) for i in range(len(WORDINGS))}
 
 
+def test_added_conditions_and_other_versions_are_other_licenses(spark):
+    texts = [
+        MIT_AS_PUBLISHED,
+        MIT_AS_PUBLISHED.replace('# THE SOFTWARE IS PROVIDED "AS IS"', '# The Software shall be used for Good, not Evil.\n# THE SOFTWARE IS PROVIDED "AS IS"'),
+        "Licensed under the GNU General Public License, version 2.1 or later.",
+        "Licensed under the GNU General Public License, version 2 or later.",
+        filled_in(license_texts.BSD_3_CLAUSE),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {m.label for m in r.licenses if not m.phrase} for r in find_licenses(docs, ["doc_id"]).collect()}
+    assert found == {0: {"mit"}, 1: set(), 2: {"lgpl-2.1"}, 3: {"gpl-2.0"}, 4: {"bsd-3-clause"}}
+
+
 def test_phrases_in_odd_texts(spark):
     texts = [
         None,
