@@ -273,6 +273,12 @@ def medication_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return treatment.medication_gaps(_medications(spark, folder))
 
 
+def treatment_pathways(spark: SparkSession, folder: str) -> DataFrame:
+    """In which order patients get the drugs for a condition, and how many follow each path."""
+    _utc(spark)
+    return treatment.treatment_pathways(_medications(spark, folder))
+
+
 def concurrent_medications(spark: SparkSession, folder: str) -> DataFrame:
     """Per patient, the most different drugs taken at once, and since when."""
     _utc(spark)
@@ -457,6 +463,12 @@ def readmission_rates(spark: SparkSession, folder: str) -> DataFrame:
     return visits.readmission_rates(_t(spark, folder, "encounters")["encounters"])
 
 
+def facility_daily_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Inpatients, admissions and discharges per facility and day."""
+    _utc(spark)
+    return visits.facility_daily_census(_t(spark, folder, "encounters")["encounters"])
+
+
 # ---- conditions and care ----------------------------------------------------
 
 def comorbidity_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,6 +476,12 @@ def comorbidity_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return conditions.comorbidity_pairs(_t(spark, folder, "conditions")["conditions"])
 
 
+def condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of living patients with each condition at the end of each year, by age group and sex."""
+    t = _t(spark, folder, "patients", "patient_gender", "conditions")
+    return conditions.condition_prevalence(*t.values(), RUN_DATE.year)
+
+
 def condition_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and upper quantiles of episode length per condition, from merged summaries."""
     return conditions.condition_duration_quantiles(_t(spark, folder, "conditions")["conditions"], RUN_DATE)
@@ -478,6 +496,9 @@ def patient_care_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- the same results stated in SQL over the raw tables -----------------------
 
+CONDITION_PREVALENCE_SQL = conditions.condition_prevalence_sql(RUN_DATE.year)
+
+
 def _conformed_counts_sql() -> str:
     from carelake.plans.conform import CONFORMED_CONDITIONS_SQL, CONFORMED_ENCOUNTERS_SQL
     from carelake.plans.medications import CONFORMED_MEDICATIONS_SQL

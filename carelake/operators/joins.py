@@ -42,12 +42,14 @@ BROADCAST_HOT_KEYS = 100_000
 def weighted_lookup(lookup: DataFrame, key: Column, value: Column) -> DataFrame:
     """A lookup reduced to ``(__lookup_key, __lookup_value, __copies)``.
 
-    Identical lookup rows collapse into one row with a count before the
-    shuffle, so an id repeated millions of times moves as one row.
+    Identical lookup rows of one input partition collapse into one row with a
+    count, so an id repeated millions of times moves as a few rows, and no count
+    exceeds the rows of a partition, however often the id is repeated in all.
     """
-    return lookup.groupBy(key.alias("__lookup_key"), value.alias("__lookup_value")).agg(
-        F.count(F.lit(1)).alias("__copies")
+    counted = lookup.groupBy(
+        key.alias("__lookup_key"), value.alias("__lookup_value"), F.spark_partition_id().alias("__part")
     )
+    return counted.agg(F.count(F.lit(1)).alias("__copies")).drop("__part")
 
 
 def expand_copies(joined: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Treatment over time: interrupted medication, and how many drugs patients take at once.
+"""Treatment over time: interrupted medication, drugs taken at once, and the order in which drugs are tried.
 
 A dispensing covers the time from its start to its stop, both included; without
 a stop it is still running, and a stop before the start counts as equal to it.
-Dispensings without a readable start are left out.  Both analyses group equal
+Dispensings without a readable start are left out.  All analyses group equal
 rows before they look along the time line, so repeated rows change nothing.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.columns import percentage
 from carelake.operators.intervals import peak_overlap, uncovered_gaps
 from carelake.plans.medications import TYPED_MEDICATIONS_SQL, typed_medications
 
@@ -41,6 +42,40 @@ def concurrent_medications(medications: DataFrame) -> DataFrame:
     return peaks.select("patient_id", F.col("peak").alias("peak_medications"), "peak_start")
 
 
+def treatment_pathways(medications: DataFrame) -> DataFrame:
+    """Per reason code, the orders in which patients first got its drugs, and how many patients followed each.
+
+    A pathway lists different drugs by their first dispensing, drugs of the same
+    moment by name.  Dispensings without a readable time or a reason are left out.
+    Each patient is first reduced to one row per reason and drug, so pathways are
+    bounded by the drug list, not by the number of dispensings.
+    """
+    firsts = (
+        typed_medications(medications)
+        .where("dispensing_date IS NOT NULL AND medication_reason_code IS NOT NULL AND patient_id IS NOT NULL")
+        .groupBy("patient_id", F.col("medication_reason_code").alias("reason_code"), "medication_source_description")
+        .agg(F.min("dispensing_date").alias("since"))
+    )
+    steps = F.array_sort(F.collect_list(F.struct("since", "medication_source_description")))
+    followed = firsts.groupBy("patient_id", "reason_code").agg(steps["medication_source_description"].alias("pathway"))
+    counts = followed.groupBy("reason_code", "pathway").agg(F.count(F.lit(1)).alias("patients"))
+    totals = counts.groupBy("reason_code").agg(F.sum("patients").alias("treated"))
+    return counts.join(totals, "reason_code").select(
+        "reason_code", "pathway", "patients", percentage("patients", "treated").alias("share_percent")
+    )
+
+
+TREATMENT_PATHWAYS_SQL = f"""
+WITH t AS ({TYPED_MEDICATIONS_SQL}),
+f AS (SELECT patient_id, medication_reason_code AS reason_code, medication_source_description AS drug,
+        min(dispensing_date) AS since
+      FROM t WHERE dispensing_date IS NOT NULL AND medication_reason_code IS NOT NULL GROUP BY 1, 2, 3),
+p AS (SELECT patient_id, reason_code, list(drug ORDER BY since, drug) AS pathway FROM f GROUP BY 1, 2)
+SELECT reason_code, pathway, count(*) AS patients,
+  CAST(count(*) * 100 AS DOUBLE) / sum(count(*)) OVER (PARTITION BY reason_code) AS share_percent
+FROM p GROUP BY reason_code, pathway
+"""
+
 _COVERING_SQL = f"""
 WITH t AS ({TYPED_MEDICATIONS_SQL}),
 d AS (SELECT DISTINCT patient_id, medication_source_description AS medication, dispensing_date AS start,

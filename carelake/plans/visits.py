@@ -147,6 +147,45 @@ def readmission_rates(encounters: DataFrame) -> DataFrame:
     return counted.withColumn("return_percent", percentage("returned", "discharges"))
 
 
+def facility_daily_census(encounters: DataFrame) -> DataFrame:
+    """Per facility and day with inpatients: distinct patients, admissions and discharges.
+
+    A stay covers all calendar days from its start to its end.  Without an end, or
+    with one before the start, it covers the first day only and has no discharge.
+    Repeated visit rows count once.  Each patient is reduced to one row per facility
+    and day first, so a busy facility is spread over its patients and days.
+    """
+    start, end = F.to_date("encounter_start_date"), F.to_date("encounter_end_date")
+    ended = F.coalesce(F.col("encounter_end_date") >= F.col("encounter_start_date"), F.lit(False))
+    stays = conform_encounters(encounters).where("encounter_type = 'inpatient' AND encounter_start_date IS NOT NULL")
+    days = stays.dropDuplicates().select(
+        "facility_id",
+        "patient_id",
+        start.alias("first"),
+        F.when(ended, end).alias("last"),
+        F.explode(F.sequence(start, F.when(ended, end).otherwise(start))).alias("day"),
+    )
+    per_patient = days.groupBy("facility_id", "day", "patient_id").agg(
+        F.count_if(F.col("day") == F.col("first")).alias("admissions"),
+        F.count_if(F.col("day") == F.col("last")).alias("discharges"),
+    )
+    return per_patient.groupBy("facility_id", "day").agg(
+        F.count("patient_id").alias("patients"),
+        F.sum("admissions").alias("admissions"),
+        F.sum("discharges").alias("discharges"),
+    )
+
+
+FACILITY_DAILY_CENSUS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ({CONFORMED_ENCOUNTERS_SQL}) WHERE encounter_type = 'inpatient'),
+d AS (SELECT facility_id, patient_id, CAST(encounter_start_date AS DATE) AS first,
+        CASE WHEN encounter_end_date >= encounter_start_date THEN CAST(encounter_end_date AS DATE) END AS last FROM s),
+c AS (SELECT *, CAST(unnest(generate_series(first, coalesce(last, first), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT facility_id, day, count(DISTINCT patient_id) AS patients,
+  count(*) FILTER (WHERE day = first) AS admissions, count(*) FILTER (WHERE day = last) AS discharges
+FROM c GROUP BY facility_id, day
+"""
+
 READMISSION_RATES_SQL = f"""
 WITH v AS (SELECT DISTINCT * FROM ({CONFORMED_ENCOUNTERS_SQL})),
 d AS (SELECT *, EXISTS (SELECT 1 FROM v n WHERE n.patient_id = v.patient_id AND n.encounter_type = v.encounter_type
