@@ -116,3 +116,15 @@ def test_daily_wide_table_equals_the_direct_build(spark, scratch):
     direct = jobs.build_wide_table(spark, path)
     assert published.columns == direct.columns
     assert published.exceptAll(direct).count() == 0 and direct.exceptAll(published).count() == 0
+
+
+def test_wide_table_is_not_begun_where_it_is_not_appended(spark, scratch, monkeypatch):
+    def begun(*tables):
+        raise AssertionError("the wide table was begun")
+
+    monkeypatch.setattr(daily, "wide_table", begun)
+    wh = ParquetWarehouse(f"{scratch}/wh")
+    written = daily.run_daily_etl(
+        spark, parquet_sources(data_dir("sf0.001")), wh, jobs.CHECK_RUN_TIME, f"{scratch}/r", tables=("conditions", "patients")
+    )
+    assert [r["table_name"] for r in written.collect()] == ["patients", "conditions"]
