@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carelake.llm.corpus_counts import packed, unpacked, with_corpus_counts
+from carelake.llm.corpus_counts import packed, unpacked, with_summaries
 from carelake.llm.encoding import byte_letters
 from carelake.llm.staging import staged
 
@@ -159,14 +159,16 @@ class Aligned:
         words, find = self.words.tolist(), self.groups.__getitem__
         return [b"".join(map(find, words[a : a + n])) for a, n in zip(self.starts.tolist(), self.sizes.tolist())]
 
-    def text_links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct words with their links: the texts' numbers and the places of the links."""
-        held = np.unique(np.repeat(np.arange(len(self.sizes)), self.sizes) * (len(self.n_links) + 1) + self.words)
+    def text_links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct words with their links: the texts' numbers, the places of the links, and how
+        often the text has the word."""
+        held = np.repeat(np.arange(len(self.sizes)), self.sizes) * (len(self.n_links) + 1) + self.words
+        held, times = np.unique(held, return_counts=True)
         text, word = held // (len(self.n_links) + 1), held % (len(self.n_links) + 1)
         first = np.cumsum(self.n_links) - self.n_links
         n = self.n_links[word]
         inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        return np.repeat(text, n), np.repeat(first[word], n) + inner
+        return np.repeat(text, n), np.repeat(first[word], n) + inner, np.repeat(times, n)
 
 
 def pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -319,22 +321,34 @@ def align_texts(docs: DataFrame, rules: str, model: bytes) -> DataFrame:
     else:
         rows = rows.select("*", *[F.lit(None).cast("binary").alias(c) for c in summary])
 
-    def prepare(table: pa.Table):
-        texts = table["text"].to_pylist()
-        found = Aligned(texts, vocabularies(rules, model))
+    def summarize(table: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+        """The block's pairs, in how many of its documents each is linked, and per document all but the corpus counts."""
+        found = Aligned(table["text"].to_pylist(), vocabularies(rules, model))
         long_rows = {i: r for i, r in enumerate(table.select(summary).to_pylist()) if r["sizes"] is not None}
         far = {i: _closed_of_row(r) for i, r in long_rows.items()}
         far = {i: c for i, c in far.items() if not c.sizes[3]}
         keys = np.unique(np.concatenate((found.links, *(c.keys for c in far.values()))))
-        return keys, (found, far, keys)
 
-    def held_by(table: pa.Table, state) -> np.ndarray:
-        """In how many of the block's documents each pair is linked."""
-        found, far, keys = state
-        text, link = found.text_links()
-        held = np.unique(text * len(keys) + np.searchsorted(keys, found.links)[link]) % max(1, len(keys))
-        places = [held, *(np.searchsorted(keys, c.keys) for c in far.values())]
-        return np.bincount(np.concatenate(places), minlength=len(keys))
+        text, link, times = found.text_links()
+        # Every pair of a document once, with the number of its links there.
+        held, place = np.unique(text * len(keys) + np.searchsorted(keys, found.links)[link], return_inverse=True)
+        held = [held, *(i * len(keys) + np.searchsorted(keys, c.keys) for i, c in far.items())]
+        times = [np.bincount(place, times, len(held[0])).astype(np.int64), *(c.times for c in far.values())]
+        held, times = np.concatenate(held), np.concatenate(times)
+        order = np.argsort(held, kind="stable") if far else slice(None)
+        owner, pair = np.divmod(held[order], max(1, len(keys)))
+
+        numbers = np.array([found.summed(n) for n in (found.n_a, found.n_b, found.n_groups)])
+        groups = found.group_texts()
+        for i, closed in far.items():
+            numbers[:, i] = closed.sizes[:3]
+            groups[i] = closed.groups
+        digests = [hashlib.sha256(g[:-1]).hexdigest() if g else "" for g in groups]
+        starts = pa.array(np.searchsorted(owner, np.arange(len(table) + 1)), pa.int32())
+        lists = [pa.ListArray.from_arrays(starts, pa.array(part)) for part in (pair.astype(np.int32), times[order])]
+        columns = [table["doc_id"], *map(pa.array, numbers), pa.array(digests), *lists]
+        kept = pa.table(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "links"])
+        return keys, np.bincount(pair, minlength=len(keys)), kept
 
     def answer(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """Twice the number of documents, plus one if it is the highest of the pair's id of A."""
@@ -342,25 +356,17 @@ def align_texts(docs: DataFrame, rules: str, model: bytes) -> DataFrame:
         most = np.maximum.reduceat(sums, first) if len(keys) else sums
         return 2 * sums + (sums == np.repeat(most, np.diff(first, append=len(keys))))
 
-    def finish(table: pa.Table, state, values: np.ndarray) -> pa.Table:
-        found, far, keys = state
-        of_link = values[np.searchsorted(keys, found.links)]
-        word = np.repeat(np.arange(len(found.n_links)), found.n_links)
-        best, counted = (
-            np.bincount(word, part, len(found.n_links)).astype(np.int64) for part in (of_link & 1, of_link >> 1)
-        )
-        numbers = np.array([found.summed(n) for n in (found.n_a, found.n_b, found.n_groups, found.n_links, best, counted)])
-        groups = found.group_texts()
-        for i, closed in far.items():
-            own = values[np.searchsorted(keys, closed.keys)]
-            numbers[:, i] = *closed.sizes[:3], closed.times.sum(), closed.times @ (own & 1), closed.times @ (own >> 1)
-            groups[i] = closed.groups
-        digests = [hashlib.sha256(g[:-1]).hexdigest() if g else "" for g in groups]
-        return pa.table([table["doc_id"], *map(pa.array, numbers), pa.array(digests)], names)
+    def finish(kept: pa.Table, values: np.ndarray) -> pa.Table:
+        pairs, links = (kept[c].combine_chunks() for c in ("pairs", "links"))
+        own, times = values[pairs.flatten().to_numpy()], links.flatten().to_numpy()
+        starts = np.concatenate(([0], np.cumsum(pairs.value_lengths().to_numpy())))
+        for name, part in (("n_links", times), ("n_best", times * (own & 1)), ("count_sum", times * (own >> 1))):
+            kept = kept.append_column(name, pa.array(np.diff(np.concatenate(([0], np.cumsum(part)))[starts])))
+        return kept.select(names)
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     shape = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {' long, '.join(names[1:-1])} long, groups_sha256 string"
-    return with_corpus_counts(rows, sizes[0] or 0, prepare, held_by, answer, finish, shape)
+    return with_summaries(rows, sizes[0] or 0, summarize, answer, finish, shape)
 
 
 def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
